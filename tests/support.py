@@ -9,7 +9,7 @@ import math
 UTC = dt.timezone.utc
 
 
-def norm(v, digits: int = 6):
+def norm(v, digits: int = 12):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -54,8 +54,26 @@ def duck_rows(con, sql):
     return cols, out
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return round(x, 4)
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), repr(x)) for x in row)
+    return tuple((x is None, str(type(x)), repr(_coarse(x))) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def assert_same(df, con, sql, ordered: bool = False):
@@ -67,4 +85,4 @@ def assert_same(df, con, sql, ordered: bool = False):
         expected = sorted(expected, key=_sort_key)
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
     for a, b in zip(got, expected):
-        assert a == b, f"\n got      {a}\n expected {b}"
+        assert _close(a, b), f"\n got      {a}\n expected {b}"
