@@ -107,9 +107,9 @@ class VersionedTable:
 
     # -- read
     def read(self) -> DataFrame | None:
-        """The published version, or None before the first publish."""
+        """The published version, or None while it holds no rows yet."""
         st = self.state()
-        if st is None:
+        if st is None or not st["paths"]:
             return None
         df = self.spark.read.parquet(*st["paths"])
         return df.drop(BUCKET) if BUCKET in df.columns else df
@@ -128,15 +128,34 @@ class VersionedTable:
         )
         return version
 
+    def append(self, df: DataFrame, version: int) -> int:
+        """Add ``df`` as a new part of the table; an already published ``version`` is skipped."""
+        st = self.state()
+        current = -1 if st is None else int(st["version"])
+        if version <= current:
+            return current
+        path = self._version_path(version)
+        df.write.mode("overwrite").parquet(path)
+        paths = (list(st["paths"]) if st else []) + [path]
+        _write_text_atomically(
+            self.spark, self._manifest_path(version), json.dumps({"version": version, "paths": paths})
+        )
+        return version
+
     def upsert(self, batch: DataFrame, order: list[str], version: int) -> int:
-        """Merge ``batch`` into the table: per key, the row with the greatest ``order`` wins.
+        """Merge ``batch`` into the table: per key, the row with the greatest ``order`` wins."""
+        return self.merge(batch, lambda rows: latest_per_key(rows, self.key, order), version)
+
+    def merge(self, batch: DataFrame, combine, version: int) -> int:
+        """Merge ``batch`` into the table with ``combine`` (rows of one key -> one row).
 
         Only buckets that hold a key of the batch are rewritten; the others keep pointing
         at the files of earlier versions.  A ``version`` that is already published (a
-        replayed micro-batch) changes nothing.
+        replayed micro-batch) changes nothing.  Only the list of touched bucket numbers
+        (at most ``buckets`` values) reaches the driver.
         """
         if self.key is None:
-            raise ValueError("upsert needs a key")
+            raise ValueError("merge needs a key")
         st = self.state()
         current = -1 if st is None else int(st["version"])
         if version <= current:
@@ -144,22 +163,20 @@ class VersionedTable:
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets))
         batch = batch.withColumn(BUCKET, bucket)
         touched = sorted(r[BUCKET] for r in batch.select(BUCKET).distinct().collect())
-        bucket_paths = dict(st["buckets"]) if st else {}
+        bucket_paths = dict(st.get("buckets", {})) if st else {}
         old_paths = [bucket_paths[str(b)] for b in touched if str(b) in bucket_paths]
         merged = batch
         if old_paths:
-            old = self.spark.read.parquet(*old_paths)
-            old = old.withColumn(BUCKET, bucket)
+            old = self.spark.read.parquet(*old_paths).withColumn(BUCKET, bucket)
             merged = old.unionByName(batch, allowMissingColumns=True)
-        merged = latest_per_key(merged, self.key, order)
+        merged = combine(merged).withColumn(BUCKET, bucket)
         path = self._version_path(version)
         merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         for b in touched:
             bucket_paths[str(b)] = f"{path}/{BUCKET}={b}"
-        paths = sorted(bucket_paths.values())
         _write_text_atomically(
             self.spark,
             self._manifest_path(version),
-            json.dumps({"version": version, "paths": paths, "buckets": bucket_paths}),
+            json.dumps({"version": version, "paths": sorted(bucket_paths.values()), "buckets": bucket_paths}),
         )
         return version
