@@ -702,3 +702,10 @@ SELECT c.user_id, c._partition AS cart_partition, c._offset AS cart_offset,
 FROM e c JOIN e p ON c.user_id = p.user_id
  AND p.event_time BETWEEN c.event_time AND c.event_time + 3600000
 WHERE c.event_type = 'ADD_TO_CART' AND p.event_type = 'PURCHASE'"""
+DAILY_PURCHASE_WINDOWS_SQL = f"""WITH {_DECODED}, {_PRIOR_EVENT_TIME},
+w AS (SELECT *, event_time - (event_time % 86400000) AS window_start FROM with_prior
+      WHERE event_type = 'PURCHASE' AND country IS NOT NULL)
+SELECT country, window_start, window_start + 86400000 AS window_end, count(*) AS purchase_count,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount
+FROM w WHERE prior_max IS NULL OR prior_max < window_start + 86400000 + 86400000
+GROUP BY country, window_start"""

@@ -47,3 +47,9 @@ def log_table(spark: SparkSession, root: str, initial: DataFrame | None = None)
     if initial is not None and table.version() < 0:
         table.publish(initial)
     return table
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TABLE_SNAPSHOT_SQL = f"""WITH {A._DECODED}, {A._USER_TOTALS}
+SELECT * FROM user_total_spent ORDER BY total_spent DESC NULLS LAST, user_id"""
