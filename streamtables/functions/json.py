@@ -53,16 +53,22 @@ def field_value(obj: Column, name: str, spark_type: T.DataType) -> Column:
     return F.try_variant_get(F.try_element_at(obj, F.lit(name)), "$", spark_type.simpleString())
 
 
-def field_type_ok(obj: Column, name: str, expected: str, spark_type: T.DataType) -> Column:
-    """True when the field is absent, null, or of the expected kind and fits ``spark_type``."""
-    kind = field_kind(obj, name)
+def type_ok(kind: Column, value: Column, expected: str) -> Column:
+    """True when a field is absent, null, or of the expected kind and castable.
+
+    ``kind`` is the field's ``field_kind`` and ``value`` its ``field_value``.
+    """
     absent = kind.isNull() | (kind == "VOID")
     fits = kind_matches(kind, expected)
-    if expected in ("integer", "number") and spark_type is not None:
-        fits = fits & field_value(obj, name, spark_type).isNotNull()
+    if expected in ("integer", "number"):
+        fits = fits & value.isNotNull()
     return absent | fits
 
 
+def field_type_ok(obj: Column, name: str, expected: str, spark_type: T.DataType) -> Column:
+    return type_ok(field_kind(obj, name), field_value(obj, name, spark_type), expected)
+
+
 def all_fields_typed(obj: Column, fields) -> Column:
     """Every declared field is absent, null or of its declared kind."""
     ok = F.lit(True)
@@ -71,6 +77,38 @@ def all_fields_typed(obj: Column, fields) -> Column:
     return ok
 
 
+def with_field_checks(df, obj: str, fields):
+    """Add ``<field>`` (typed value), ``_kind_<field>`` and ``_keys`` from map column ``obj``.
+
+    Each is its own column of one projection, so later checks refer to them by name
+    and nothing is evaluated twice.
+    """
+    o = F.col(obj)
+    cols = [F.map_keys(o).alias("_keys")]
+    for name, _, spark_type in fields:
+        cols.append(field_kind(o, name).alias(f"_kind_{name}"))
+        cols.append(field_value(o, name, spark_type).alias(name))
+    return df.select("*", *cols)
+
+
+def checked_types(fields) -> Column:
+    """All declared fields typed, from the columns added by ``with_field_checks``."""
+    ok = F.lit(True)
+    for name, expected, _ in fields:
+        ok = ok & type_ok(F.col(f"_kind_{name}"), F.col(name), expected)
+    return ok
+
+
+def checked_keys(names) -> Column:
+    """No key outside ``names``, from the ``_keys`` column of ``with_field_checks``."""
+    allowed = F.array(*[F.lit(n) for n in names])
+    return F.forall(F.col("_keys"), lambda k: F.array_contains(allowed, k))
+
+
+def drop_checks(df, fields):
+    return df.drop("_keys", *[f"_kind_{n}" for n, _, _ in fields])
+
+
 def only_known_keys(obj: Column, names) -> Column:
     """No key outside ``names`` (exact case)."""
     allowed = F.array(*[F.lit(n) for n in names])
@@ -85,3 +123,15 @@ def typed_fields(obj: Column, fields) -> list[Column]:
 def field_text(text: Column, name: str) -> Column:
     """A field as text: string content, or the JSON text of numbers and booleans."""
     return F.get_json_object(text, f"$.{name}")
+
+
+def with_columns_once(df, cols: dict[str, Column]):
+    """Add columns that are computed exactly once per row.
+
+    A filter on a derived column is normally pushed below the projection that derives
+    it, which copies the whole expression - here the JSON parse and every field check -
+    into the filter.  Producing the columns from a one-row generator (``inline``) keeps
+    later filters above it, so each record is parsed and checked once.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select("*", F.inline(F.array(packed)))

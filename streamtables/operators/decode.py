@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamtables.functions import json as J
 from streamtables.functions import utf8_text
 from streamtables.schemas import (
+    ACTIVITY_COLUMNS,
     ACTIVITY_FIELDS,
     PRICING_FIELDS,
     PROFILE_FIELDS,
@@ -28,8 +29,23 @@ META_COLUMNS = ["_key", "_partition", "_offset", "_ts"]
 QUOTE_REJECT_REASONS = ["malformed_json", "unknown_field", "wrong_type", "bad_status"]
 
 
+def spread(log: DataFrame) -> DataFrame:
+    """Spread a batch scan that yields fewer tasks than cores before CPU-heavy parsing.
+
+    A large log already splits into many more tasks than cores and is left alone; a
+    small one stored as a single row group would otherwise be parsed by one task.
+    """
+    if log.isStreaming:
+        return log
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return log.repartition(cores)
+    return log
+
+
 def with_meta(log: DataFrame) -> DataFrame:
     """Add the record metadata columns and the parsed value map ``_obj``."""
+    log = spread(log)
     return log.select(
         "*",
         utf8_text(F.col("key")).alias("_key"),
@@ -40,29 +56,34 @@ def with_meta(log: DataFrame) -> DataFrame:
     )
 
 
-def quote_reject_reason(obj: Column) -> Column:
-    """First failing strict check of a quote value, or null when it is valid."""
-    status = J.field_value(obj, "status", QUOTE_FIELDS[2][2])
+def quote_reject_reason() -> Column:
+    """First failing strict check of a quote value, or null when it is valid.
+
+    Reads the columns added by ``with_field_checks``.
+    """
+    status = F.col("status")
     return (
-        F.when(obj.isNull(), F.lit("malformed_json"))
-        .when(~J.only_known_keys(obj, QUOTE_COLUMNS), F.lit("unknown_field"))
-        .when(~J.all_fields_typed(obj, QUOTE_FIELDS), F.lit("wrong_type"))
+        F.when(F.col("_obj").isNull(), F.lit("malformed_json"))
+        .when(~J.checked_keys(QUOTE_COLUMNS), F.lit("unknown_field"))
+        .when(~J.checked_types(QUOTE_FIELDS), F.lit("wrong_type"))
         .when(status.isNotNull() & ~status.isin(*QUOTE_STATUSES), F.lit("bad_status"))
     )
 
 
 def classify_quotes(quote_log: DataFrame) -> DataFrame:
-    """Quote records with ``_reason`` (null when valid); tombstones are left out."""
-    return (
-        with_meta(quote_log.where(F.col("value").isNotNull()))
-        .withColumn("_reason", quote_reject_reason(F.col("_obj")))
-    )
+    """Quote records with ``_reason`` (null when valid) and the typed quote fields.
+
+    Tombstones are left out.  Each value is parsed and checked once per record.
+    """
+    parsed = J.with_field_checks(with_meta(quote_log.where(F.col("value").isNotNull())), "_obj", QUOTE_FIELDS)
+    once = J.with_columns_once(parsed, {"_reason": quote_reject_reason()})
+    return J.drop_checks(once, QUOTE_FIELDS).drop("_obj")
 
 
 def decode_quotes(quote_log: DataFrame) -> DataFrame:
     """Strictly valid quote versions, typed, with record metadata."""
     classified = classify_quotes(quote_log).where(F.col("_reason").isNull())
-    return classified.select(*J.typed_fields(F.col("_obj"), QUOTE_FIELDS), *META_COLUMNS)
+    return classified.select(*QUOTE_COLUMNS, *META_COLUMNS)
 
 
 def quarantined_quotes(quote_log: DataFrame) -> DataFrame:
@@ -74,24 +95,22 @@ def quarantined_quotes(quote_log: DataFrame) -> DataFrame:
     )
 
 
-def activity_ok(obj: Column) -> Column:
-    return obj.isNotNull() & J.all_fields_typed(obj, ACTIVITY_FIELDS)
+def classify_activity(activity_log: DataFrame) -> DataFrame:
+    """Activity records with ``_ok`` and the typed event fields, parsed once per record."""
+    parsed = J.with_field_checks(with_meta(activity_log.where(F.col("value").isNotNull())), "_obj", ACTIVITY_FIELDS)
+    ok = F.col("_obj").isNotNull() & J.checked_types(ACTIVITY_FIELDS)
+    once = J.with_columns_once(parsed, {"_ok": ok})
+    return J.drop_checks(once, ACTIVITY_FIELDS).drop("_obj")
 
 
 def decode_activity(activity_log: DataFrame) -> DataFrame:
     """Typed user activity events; unknown keys are ignored, wrong types are dropped."""
-    parsed = with_meta(activity_log.where(F.col("value").isNotNull()))
-    return parsed.where(activity_ok(F.col("_obj"))).select(
-        *J.typed_fields(F.col("_obj"), ACTIVITY_FIELDS), *META_COLUMNS
-    )
+    return classify_activity(activity_log).where(F.col("_ok")).select(*ACTIVITY_COLUMNS, *META_COLUMNS)
 
 
 def undecodable_activity(activity_log: DataFrame) -> DataFrame:
     """Activity records that carry a value but do not decode (tombstones excluded)."""
-    parsed = with_meta(activity_log.where(F.col("value").isNotNull()))
-    return parsed.where(~activity_ok(F.col("_obj"))).select(
-        "partition", "offset", "key", "value"
-    )
+    return classify_activity(activity_log).where(~F.col("_ok")).select("partition", "offset", "key", "value")
 
 
 def changelog_records(log: DataFrame, fields) -> DataFrame:
@@ -102,14 +121,10 @@ def changelog_records(log: DataFrame, fields) -> DataFrame:
     """
     parsed = with_meta(log)
     is_delete = F.col("value").isNull()
-    return parsed.where(is_delete | F.col("_obj").isNotNull()).select(
-        *META_COLUMNS,
-        is_delete.alias("_delete"),
-        *[
-            F.when(~is_delete, J.field_value(F.col("_obj"), n, t)).alias(n)
-            for n, _, t in fields
-        ],
-    )
+    cols = {"_keep": is_delete | F.col("_obj").isNotNull(), "_delete": is_delete}
+    cols.update({n: F.when(~is_delete, J.field_value(F.col("_obj"), n, t)) for n, _, t in fields})
+    once = J.with_columns_once(parsed, cols)
+    return once.where(F.col("_keep")).select(*META_COLUMNS, "_delete", *[n for n, _, _ in fields])
 
 
 def pricing_records(pricing_log: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.functions import json as J
 from streamtables.operators import decode as D
 from streamtables.plans import quotes as Q
 from streamtables.schemas import QUOTE_FIELDS
@@ -32,7 +31,7 @@ def run_quote_batch(spark: SparkSession, quote_log: DataFrame, pricing_log: Data
     obs = {s: Observation(s) for s in STAGES}
     raw = _counted(quote_log, obs["received"])
     checked = D.classify_quotes(raw).select(
-        *J.typed_fields(F.col("_obj"), QUOTE_FIELDS), *D.META_COLUMNS,
+        *[n for n, _, _ in QUOTE_FIELDS], *D.META_COLUMNS,
         "partition", "offset", "key", "value", "_reason",
     )
     staged_path = os.path.join(out_root, "checked")
