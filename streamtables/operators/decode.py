@@ -43,9 +43,10 @@ def spread(log: DataFrame) -> DataFrame:
     return log
 
 
-def with_meta(log: DataFrame) -> DataFrame:
+def with_meta(log: DataFrame, spread_scan: bool = True) -> DataFrame:
     """Add the record metadata columns and the parsed value map ``_obj``."""
-    log = spread(log)
+    if spread_scan:
+        log = spread(log)
     return log.select(
         "*",
         utf8_text(F.col("key")).alias("_key"),
@@ -119,7 +120,7 @@ def changelog_records(log: DataFrame, fields) -> DataFrame:
     A null value is a delete (``_delete``); a value that is a JSON object is a version
     whose fields are read as declared; any other value is ignored.
     """
-    parsed = with_meta(log)
+    parsed = with_meta(log, spread_scan=False)
     is_delete = F.col("value").isNull()
     cols = {"_keep": is_delete | F.col("_obj").isNotNull(), "_delete": is_delete}
     cols.update({n: F.when(~is_delete, J.field_value(F.col("_obj"), n, t)) for n, _, t in fields})
