@@ -110,19 +110,14 @@ def build_enriched_purchases(decoded: DataFrame, profile_ranges: DataFrame, **jo
     )
 
 
-def build_purchase_stats(purchases: DataFrame, mode: str = "running") -> DataFrame:
+def build_purchase_stats(purchases: DataFrame, mode: str = "running", bucket_ms: int = 60_000) -> DataFrame:
     """Each purchase with its user's spending statistics (running, prior or final)."""
     order = ["event_time", "_partition", "_offset"]
     measures = {"sum": _money("amount"), "n": F.col("amount").isNotNull().cast("long")}
     if mode in ("running", "prior"):
         keyed = purchases.where(F.col("user_id").isNotNull())
         stats = running_totals(
-            keyed,
-            "user_id",
-            order,
-            F.floor(F.col("event_time") / F.lit(DAY_MS)),
-            measures,
-            include_current=(mode == "running"),
+            keyed, "user_id", order, measures, include_current=(mode == "running"), bucket_ms=bucket_ms
         ).select(
             *PURCHASE_COLUMNS,
             F.col("_run_sum").alias("_sum"),
@@ -388,13 +383,7 @@ def above_average_purchases(spark: SparkSession, base_dir: str, mode: str = "run
 def aggregate_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user's spending aggregate right after each purchase, as a changelog."""
     rows = purchases(spark, base_dir).where(F.col("user_id").isNotNull())
-    run = running_totals(
-        rows,
-        "user_id",
-        ["event_time", "_partition", "_offset"],
-        F.floor(F.col("event_time") / F.lit(DAY_MS)),
-        {"sum": _money("amount")},
-    )
+    run = running_totals(rows, "user_id", ["event_time", "_partition", "_offset"], {"sum": _money("amount")})
     return run.select(
         "user_id", "_partition", "_offset",
         F.col("_run_count").alias("purchase_count"),

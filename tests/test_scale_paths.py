@@ -49,25 +49,35 @@ def test_prior_max_with_tiny_blocks(spark, base_dir):
     assert same(a, b)
 
 
-def test_running_totals_with_hour_buckets(spark, base_dir):
+def test_running_totals_with_many_blocks(spark, base_dir):
     rows = A.purchases(spark, base_dir).where(F.col("user_id").isNotNull())
     order = ["event_time", "_partition", "_offset"]
     m = {"sum": F.col("amount").cast("decimal(18,2)")}
-    day = running_totals(rows, "user_id", order, F.floor(F.col("event_time") / 86_400_000), m)
-    hour = running_totals(rows, "user_id", order, F.floor(F.col("event_time") / 3_600_000), m)
-    assert same(day, hour)
-    prior_day = running_totals(rows, "user_id", order, F.floor(F.col("event_time") / 86_400_000), m, include_current=False)
-    prior_min = running_totals(rows, "user_id", order, F.floor(F.col("event_time") / 60_000), m, include_current=False)
-    assert same(prior_day, prior_min)
+    # one bucket per key against many small buckets
+    one = running_totals(rows, "user_id", order, m, bucket_ms=10**15)
+    many = running_totals(rows, "user_id", order, m, bucket_ms=1000)
+    assert same(one, many)
+    prior_one = running_totals(rows, "user_id", order, m, include_current=False, bucket_ms=10**15)
+    prior_many = running_totals(rows, "user_id", order, m, include_current=False, bucket_ms=1)
+    assert same(prior_one, prior_many)
 
 
-def test_sessions_with_small_buckets(spark, base_dir):
+def test_hot_key_is_split_over_blocks(spark):
+    from streamtables.operators.windows import range_blocks
+    # made-up rows: one key holds nine tenths of them
+    rows = [(0 if i % 10 else i, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k int, t long")
+    blocks = range_blocks(df, "k", ["t"], 16).where("k = 0").select("_bkt").distinct().count()
+    assert blocks >= 8
+
+
+def test_sessions_with_many_blocks(spark, base_dir):
     events = A.activity_decode(spark, base_dir).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     sums = {"purchase_count": (F.col("event_type") == "PURCHASE").cast("long")}
-    day = sessions(events, "user_id", "event_time", 30 * 60_000, sums)
-    # buckets shorter than the gap: sessions must chain across many bucket borders
-    small = sessions(events, "user_id", "event_time", 30 * 60_000, sums, bucket_ms=10 * 60_000)
-    assert same(day, small)
+    one = sessions(events, "user_id", "event_time", 30 * 60_000, sums, parts=1)
+    # many blocks: sessions must chain across block borders
+    many = sessions(events, "user_id", "event_time", 30 * 60_000, sums, parts=113)
+    assert same(one, many)
 
 
 def test_sessions_odd_rows(spark):
@@ -75,7 +85,7 @@ def test_sessions_odd_rows(spark):
     gap = 100
     rows = [(1, 0), (1, 100), (1, 100), (1, 201), (2, 5), (1, 1000)]
     df = spark.createDataFrame(rows, "u int, t long")
-    out = sorted(tuple(r) for r in sessions(df, "u", "t", gap, bucket_ms=50).collect())
+    out = sorted(tuple(r) for r in sessions(df, "u", "t", gap, parts=4).collect())
     assert out == [(1, 0, 200, 3), (1, 201, 301, 1), (1, 1000, 1100, 1), (2, 5, 105, 1)]
 
 
