@@ -301,6 +301,11 @@ def purchases_tumbling(
     )
 
 
+def daily_purchase_windows(spark: SparkSession, base_dir: str, grace_ms: int = DAY_MS) -> DataFrame:
+    """Purchases per country and UTC day, late bound one day: the state a live stream ends in."""
+    return purchases_tumbling(spark, base_dir, size_ms=DAY_MS, grace_ms=grace_ms).drop("window_label")
+
+
 def purchases_hopping(
     spark: SparkSession,
     base_dir: str,
@@ -582,6 +587,10 @@ stats AS (
 """
 
 ACTIVITY_DECODE_SQL = f"WITH {_DECODED} SELECT * FROM activity_decode"
+ACTIVITY_DECODE_REJECTS_SQL = f"""WITH {_DECODED}
+SELECT "partition", "offset", key, value FROM activity_log a
+WHERE value IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM activity_decode d WHERE d._partition = a."partition" AND d._offset = a."offset")"""
 PURCHASES_SQL = f"WITH {_DECODED} SELECT * FROM purchases"
 COUNTRY_PURCHASES_SQL = f"WITH {_DECODED} SELECT * FROM purchases WHERE country = 'France'"
 HIGH_VALUE_PURCHASES_SQL = f"WITH {_DECODED} SELECT * FROM purchases WHERE amount > 100"

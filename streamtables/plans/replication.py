@@ -258,6 +258,8 @@ SELECT id, message, created_at FROM sink_rows
 UNION ALL
 SELECT s.id, s.message, s.created_at FROM source_rows s
 WHERE NOT EXISTS (SELECT 1 FROM sink_rows k WHERE k.id = s.id)"""
+JDBC_INSERT_CONFLICTS_SQL = """
+SELECT s.id FROM source_rows s WHERE EXISTS (SELECT 1 FROM sink_rows k WHERE k.id = s.id)"""
 CDC_APPLY_SQL = """
 WITH once AS (SELECT DISTINCT ON (lsn) * FROM row_changes ORDER BY lsn),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC) AS rn FROM once) WHERE rn = 1)
