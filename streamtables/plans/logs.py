@@ -88,12 +88,15 @@ def partition_by_key(spark: SparkSession, base_dir: str, n: int = 6) -> DataFram
 
 
 def write_partitioned(layout: DataFrame, log: DataFrame, path: str) -> None:
-    """Write a log laid out by ``assign_partitions`` as one folder per new partition."""
+    """Write a log laid out by ``assign_partitions`` as one folder per new partition.
+
+    ``path`` must not exist yet; an existing folder is never replaced.
+    """
     rows = log.join(layout.select("partition", "offset", "new_partition", "new_offset"), ["partition", "offset"])
     (
         rows.repartition("new_partition")
         .sortWithinPartitions("new_partition", "new_offset")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("new_partition")
         .parquet(path)
     )

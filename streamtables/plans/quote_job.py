@@ -27,7 +27,10 @@ def _counted(df: DataFrame, obs: Observation) -> DataFrame:
 
 
 def run_quote_batch(spark: SparkSession, quote_log: DataFrame, pricing_log: DataFrame, out_root: str) -> dict[str, int]:
-    """Run decode -> validate -> price -> read model and hourly aggregates; return stage counts."""
+    """Run decode -> validate -> price -> read model and hourly aggregates; return stage counts.
+
+    ``out_root`` must be a new folder: outputs are created there and never replaced.
+    """
     obs = {s: Observation(s) for s in STAGES}
     raw = _counted(quote_log, obs["received"])
     checked = D.classify_quotes(raw).select(
@@ -35,20 +38,20 @@ def run_quote_batch(spark: SparkSession, quote_log: DataFrame, pricing_log: Data
         "partition", "offset", "key", "value", "_reason",
     )
     staged_path = os.path.join(out_root, "checked")
-    checked.write.mode("overwrite").parquet(staged_path)
+    checked.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     dead = _counted(staged.where(F.col("_reason").isNotNull()), obs["quarantined"]).select(
         "partition", "offset", "key", "value", F.col("_reason").alias("error")
     )
-    dead.write.mode("overwrite").parquet(os.path.join(out_root, "dead_letters"))
+    dead.write.mode("errorifexists").parquet(os.path.join(out_root, "dead_letters"))
 
     decoded = _counted(staged.where(F.col("_reason").isNull()), obs["decoded"]).select(
         *[n for n, _, _ in QUOTE_FIELDS], *D.META_COLUMNS
     )
     validated_path = os.path.join(out_root, "validated")
     decoded.where(F.col("status") == "VALIDATED").transform(lambda d: _counted(d, obs["validated"])).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(validated_path)
     validated = spark.read.parquet(validated_path)
 

@@ -2,7 +2,7 @@
 
 Parquet files cannot be updated in place and this install has no table format with
 ``MERGE``.  A maintained table (a read model, a compacted log, a spending table) is
-therefore a folder of immutable versions ``v=<n>`` plus one small manifest per published version,
+therefore a folder of immutable versions ``v=<n>-<attempt>`` plus one small manifest per published version,
 ``_manifest-<n>.json``, naming the files that make up that version.  A writer writes
 the next version completely, then creates its manifest under a temporary name and
 renames it into place, which is atomic on HDFS and local file systems.  The newest
@@ -17,6 +17,7 @@ only the buckets a batch touches (see ``upsert``).
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,8 @@ class VersionedTable:
         return -1 if st is None else int(st["version"])
 
     def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+        """A fresh folder for one attempt at a version; a failed attempt leaves its own folder."""
+        return f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
 
     # -- read
     def read(self) -> DataFrame | None:
@@ -122,7 +124,7 @@ class VersionedTable:
         if version <= current:
             return current  # this version is already published: nothing to redo
         path = self._version_path(version)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         _write_text_atomically(
             self.spark, self._manifest_path(version), json.dumps({"version": version, "paths": [path]})
         )
@@ -135,7 +137,7 @@ class VersionedTable:
         if version <= current:
             return current
         path = self._version_path(version)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         paths = (list(st["paths"]) if st else []) + [path]
         _write_text_atomically(
             self.spark, self._manifest_path(version), json.dumps({"version": version, "paths": paths})
@@ -171,7 +173,7 @@ class VersionedTable:
             merged = old.unionByName(batch, allowMissingColumns=True)
         merged = combine(merged).withColumn(BUCKET, bucket)
         path = self._version_path(version)
-        merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        merged.repartition(F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
         for b in touched:
             bucket_paths[str(b)] = f"{path}/{BUCKET}={b}"
         _write_text_atomically(

@@ -121,6 +121,6 @@ def test_versioned_merge_rewrites_only_touched_buckets(spark, tmp_path):
     one = spark.createDataFrame([(7, 5)], "k int, n long")
     t.merge(one, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), 1)
     st = t.state()
-    assert sum(1 for p in st["buckets"].values() if "/v=1/" in p) == 1
+    assert sum(1 for p in st["buckets"].values() if "/v=1-" in p) == 1
     got = {r.k: r.n for r in t.read().collect()}
     assert got[7] == 6 and got[8] == 1 and len(got) == 100
