@@ -28,11 +28,6 @@ def field_kind(obj: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_element_at(obj, F.lit(name)))
 
 
-def is_null_or_absent(obj: Column, name: str) -> Column:
-    kind = field_kind(obj, name)
-    return kind.isNull() | (kind == "VOID")
-
-
 def kind_matches(kind: Column, expected: str) -> Column:
     """Whether a JSON kind is acceptable for ``expected`` (string, integer, number, boolean, any)."""
     if expected == "any":
@@ -65,18 +60,6 @@ def type_ok(kind: Column, value: Column, expected: str) -> Column:
     return absent | fits
 
 
-def field_type_ok(obj: Column, name: str, expected: str, spark_type: T.DataType) -> Column:
-    return type_ok(field_kind(obj, name), field_value(obj, name, spark_type), expected)
-
-
-def all_fields_typed(obj: Column, fields) -> Column:
-    """Every declared field is absent, null or of its declared kind."""
-    ok = F.lit(True)
-    for name, expected, spark_type in fields:
-        ok = ok & field_type_ok(obj, name, expected, spark_type)
-    return ok
-
-
 def with_field_checks(df, obj: str, fields):
     """Add ``<field>`` (typed value), ``_kind_<field>`` and ``_keys`` from map column ``obj``.
 
@@ -109,17 +92,6 @@ def drop_checks(df, fields):
     return df.drop("_keys", *[f"_kind_{n}" for n, _, _ in fields])
 
 
-def only_known_keys(obj: Column, names) -> Column:
-    """No key outside ``names`` (exact case)."""
-    allowed = F.array(*[F.lit(n) for n in names])
-    return F.forall(F.map_keys(obj), lambda k: F.array_contains(allowed, k))
-
-
-def typed_fields(obj: Column, fields) -> list[Column]:
-    """One column per declared field, cast to its Spark type."""
-    return [field_value(obj, name, spark_type).alias(name) for name, _, spark_type in fields]
-
-
 def field_text(text: Column, name: str) -> Column:
     """A field as text: string content, or the JSON text of numbers and booleans."""
     return F.get_json_object(text, f"$.{name}")

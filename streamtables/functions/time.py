@@ -7,30 +7,10 @@ epoch, so results are the same whatever ``spark.sql.session.timeZone`` is.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_UNITS_MS = {
-    "millisecond": 1,
-    "second": 1000,
-    "minute": 60_000,
-    "hour": 3_600_000,
-    "day": 86_400_000,
-    "week": 7 * 86_400_000,
-}
-
-
-def duration_ms(value) -> int:
-    """Milliseconds of a duration given as ms or as text like ``'30 seconds'``, ``'1 hour'``."""
-    if isinstance(value, (int, float)):
-        return int(value)
-    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]+?)s?\s*", str(value))
-    if not m or m.group(2).lower() not in _UNITS_MS:
-        raise ValueError(f"cannot read duration {value!r}")
-    return int(m.group(1)) * _UNITS_MS[m.group(2).lower()]
 
 
 def ts_to_ms(ts: Column) -> Column:
@@ -38,11 +18,6 @@ def ts_to_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-def ms_to_ts(ms: Column) -> Column:
-    """TIMESTAMP of epoch milliseconds."""
-    return F.timestamp_millis(ms)
-
-
 def ntz_to_ms(ts_ntz: Column) -> Column:
     """Epoch milliseconds of a TIMESTAMP_NTZ read as UTC wall time."""
     return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_NTZ), ts_ntz)
@@ -59,13 +34,3 @@ def utc_text(ms: Column, fmt: str) -> Column:
 
 
 ISO_MILLIS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-
-
-def iso_utc(ms: Column) -> Column:
-    """ISO 8601 text in UTC with milliseconds, e.g. ``2025-03-04T05:06:07.089Z``."""
-    return utc_text(ms, ISO_MILLIS_UTC)
-
-
-def window_start(ms: Column, size_ms: int, offset_ms: int = 0) -> Column:
-    """Start of the epoch-aligned window of ``size_ms`` holding ``ms``."""
-    return ms - F.pmod(ms - F.lit(offset_ms), F.lit(size_ms))

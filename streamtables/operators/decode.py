@@ -25,9 +25,6 @@ from streamtables.schemas import (
 
 META_COLUMNS = ["_key", "_partition", "_offset", "_ts"]
 
-# Reasons a quote record is set aside, in the order they are checked.
-QUOTE_REJECT_REASONS = ["malformed_json", "unknown_field", "wrong_type", "bad_status"]
-
 
 def spread(log: DataFrame) -> DataFrame:
     """Spread a batch scan that yields fewer tasks than cores before CPU-heavy parsing.

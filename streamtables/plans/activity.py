@@ -21,11 +21,6 @@ from streamtables.operators.windows import DAY_MS, hopping_starts, not_late, run
 from streamtables.sources.tables import load
 
 PURCHASE_COLUMNS = ["user_id", "amount", "country", "event_time", "_partition", "_offset"]
-SPEND_COLUMNS = ["user_id", "purchase_count", "total_spent", "avg_spent", "max_purchase", "min_purchase"]
-ENRICHED_PURCHASE_COLUMNS = [
-    "user_id", "event_type", "amount", "country", "event_time", "userName", "userTier",
-    "_partition", "_offset", "_ts",
-]
 
 
 def _money(c):
