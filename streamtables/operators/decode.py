@@ -74,8 +74,8 @@ def classify_quotes(quote_log: DataFrame) -> DataFrame:
     Tombstones are left out.  Each value is parsed and checked once per record.
     """
     parsed = J.with_field_checks(with_meta(quote_log.where(F.col("value").isNotNull())), "_obj", QUOTE_FIELDS)
-    once = J.with_columns_once(parsed, {"_reason": quote_reject_reason()})
-    return J.drop_checks(once, QUOTE_FIELDS).drop("_obj")
+    checked = J.drop_checks(parsed.withColumn("_why", quote_reject_reason()), QUOTE_FIELDS).drop("_obj")
+    return J.with_columns_once(checked, {"_reason": F.col("_why")}).drop("_why")
 
 
 def decode_quotes(quote_log: DataFrame) -> DataFrame:
@@ -97,8 +97,8 @@ def classify_activity(activity_log: DataFrame) -> DataFrame:
     """Activity records with ``_ok`` and the typed event fields, parsed once per record."""
     parsed = J.with_field_checks(with_meta(activity_log.where(F.col("value").isNotNull())), "_obj", ACTIVITY_FIELDS)
     ok = F.col("_obj").isNotNull() & J.checked_types(ACTIVITY_FIELDS)
-    once = J.with_columns_once(parsed, {"_ok": ok})
-    return J.drop_checks(once, ACTIVITY_FIELDS).drop("_obj")
+    checked = J.drop_checks(parsed.withColumn("_good", ok), ACTIVITY_FIELDS).drop("_obj")
+    return J.with_columns_once(checked, {"_ok": F.col("_good")}).drop("_good")
 
 
 def decode_activity(activity_log: DataFrame) -> DataFrame:
