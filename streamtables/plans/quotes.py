@@ -125,6 +125,15 @@ def dead_letter_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.quarantined_quotes(load(spark, base_dir, "quote_log"))
 
 
+def dead_letter_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected quote records per log partition and error, to watch data quality."""
+    return (
+        dead_letter_route(spark, base_dir)
+        .groupBy("partition", "error")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
 def validated_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_validated(quote_ingest(spark, base_dir))
 
@@ -355,6 +364,10 @@ DEAD_LETTER_ROUTE_SQL = f"""WITH {_STRICT_QUOTE}
 SELECT _partition AS "partition", _offset AS "offset", key, value, reason AS error
 FROM quote_checked WHERE reason IS NOT NULL"""
 
+DEAD_LETTER_COUNTS_SQL = f"""WITH {_STRICT_QUOTE}
+SELECT _partition AS "partition", reason AS error, count(*) AS records
+FROM quote_checked WHERE reason IS NOT NULL GROUP BY _partition, reason"""
+
 VALIDATED_QUOTES_SQL = f"WITH {_STRICT_QUOTE} SELECT * FROM validated_quotes"
 
 ENRICHED_QUOTES_SQL = f"WITH {_STRICT_QUOTE}, {_PRICED} SELECT * FROM enriched_quotes"
