@@ -226,11 +226,10 @@ def quotes_by_product(spark: SparkSession, base_dir: str, product_code: str = "H
     return listed(quote_read_model(spark, base_dir)).where(F.col("productCode") == F.lit(product_code))
 
 
-def build_active(decoded: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Read model in which a cancellation deletes the quote.
+def active_events(decoded: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Events that decide the cancellation-aware read model: priced validations and cancels.
 
-    Events per quote are its enriched versions and its cancellations; the latest event
-    by (partition, offset) decides, and a cancellation leaves the quote out.
+    Cancellations carry ``_cancel = true`` and no price fields.
     """
     cancels = decoded.where(F.col("status") == "CANCELLED").select(
         *[F.col(c) for c in QUOTE_COLUMNS],
@@ -243,7 +242,16 @@ def build_active(decoded: DataFrame, enriched: DataFrame) -> DataFrame:
         F.lit(True).alias("_cancel"),
     )
     events = enriched.select(*ENRICHED_COLUMNS, F.lit(False).alias("_cancel")).unionByName(cancels)
-    latest = latest_per_key(events.where(F.col("quoteId").isNotNull()), ["quoteId"], ["_partition", "_offset"])
+    return events.where(F.col("quoteId").isNotNull())
+
+
+def build_active(decoded: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Read model in which a cancellation deletes the quote.
+
+    Events per quote are its enriched versions and its cancellations; the latest event
+    by (partition, offset) decides, and a cancellation leaves the quote out.
+    """
+    latest = latest_per_key(active_events(decoded, enriched), ["quoteId"], ["_partition", "_offset"])
     return latest.where(~F.col("_cancel")).select(*READ_MODEL_COLUMNS)
 
 
