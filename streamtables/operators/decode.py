@@ -36,7 +36,8 @@ def spread(log: DataFrame) -> DataFrame:
         return log
     cores = log.sparkSession.sparkContext.defaultParallelism
     if log.rdd.getNumPartitions() < cores:
-        return log.repartition(cores)
+        # hashing the record position is deterministic on recomputation, with no sort
+        return log.repartition(cores, "partition", "offset")
     return log
 
 

@@ -255,10 +255,41 @@ def build_active(decoded: DataFrame, enriched: DataFrame) -> DataFrame:
     return latest.where(~F.col("_cancel")).select(*READ_MODEL_COLUMNS)
 
 
+def build_active_from_decoded(decoded: DataFrame, price_ranges: DataFrame, **join_opts) -> DataFrame:
+    """``build_active`` in one pass over the decoded quotes.
+
+    Validations and cancellations go through one left as-of join: a validation counts
+    only when it found a price, a cancellation always counts and keeps no price.
+    """
+    relevant = decoded.where(F.col("status").isin("VALIDATED", "CANCELLED") & F.col("quoteId").isNotNull())
+    joined = asof_join(
+        relevant,
+        price_ranges,
+        fact_key=F.col("productCode"),
+        fact_time=F.unix_micros("_ts"),
+        range_key="_price_key",
+        how="left",
+        **join_opts,
+    )
+    cancel = F.col("status") == "CANCELLED"
+    priced = F.col("valid_from").isNotNull()
+    events = joined.where(cancel | priced).select(
+        *[c for c in QUOTE_COLUMNS if c != "finalPremium"],
+        F.when(~cancel, F.col("basePremium") * (F.lit(1.0) + F.col("taxRate"))).alias("finalPremium"),
+        F.when(~cancel, F.col("productName")).alias("productName"),
+        F.when(~cancel, F.col("basePrice")).alias("basePrice"),
+        F.when(~cancel, F.col("taxRate")).alias("taxRate"),
+        "_partition",
+        "_offset",
+        "_ts",
+        cancel.alias("_cancel"),
+    )
+    latest = latest_per_key(events, ["quoteId"], ["_partition", "_offset"])
+    return latest.where(~F.col("_cancel")).select(*READ_MODEL_COLUMNS)
+
+
 def active_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    decoded = quote_ingest(spark, base_dir)
-    enriched = build_enriched(build_validated(decoded), price_ranges(spark, base_dir))
-    return build_active(decoded, enriched)
+    return build_active_from_decoded(quote_ingest(spark, base_dir), price_ranges(spark, base_dir))
 
 
 def late_records(

@@ -147,3 +147,13 @@ def test_purchase_categories_at_bounds(spark):
     assert got == ["SMALL", "MEDIUM", "MEDIUM", "LARGE", "LARGE", "SMALL"]
     totals = A.build_user_totals(purchases).collect()[0]
     assert totals.purchase_count == 6 and abs(totals.total_spent - 394.98) < 1e-9
+
+
+def test_active_in_one_pass_equals_two_branches(spark, base_dir):
+    decoded = Q.quote_ingest(spark, base_dir)
+    ranges = Q.price_ranges(spark, base_dir)
+    two = Q.build_active(decoded, Q.build_enriched(Q.build_validated(decoded), ranges))
+    one = Q.build_active_from_decoded(decoded, ranges)
+    bucketed = Q.build_active_from_decoded(decoded, ranges, strategy="bucketed", bucket=3_600_000_000)
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+    assert bucketed.exceptAll(two).count() == 0 and two.exceptAll(bucketed).count() == 0
