@@ -91,6 +91,44 @@ def run_incremental_copy(
         polled.unpersist()
 
 
+def run_time_poll(read_source, write_sink, marks: MarkStore, with_id: bool = False) -> int:
+    """One poll by modification time (or by (time, id) when ``with_id``), mark saved last.
+
+    ``read_source(mark)`` returns the rows after the mark (``None`` on the first poll):
+    a time, or a ``[time, id]`` pair, as ISO text and integer.  Returns rows written.
+    """
+    import datetime as dt
+
+    mark = marks.load(None)
+    polled = read_source(mark).cache()
+    try:
+        if with_id:
+            top = next_time_id_mark(polled)
+            if top is None:
+                return 0
+            new_mark = [top[0].isoformat(), int(top[1])]
+        else:
+            row = polled.agg(F.max("updated_at").alias("m")).first()
+            if row is None or row["m"] is None:
+                return 0
+            new_mark = row["m"].isoformat() if isinstance(row["m"], dt.datetime) else str(row["m"])
+        n = polled.count()
+        write_sink(polled)
+        marks.save(new_mark)
+        return n
+    finally:
+        polled.unpersist()
+
+
+def poll_after_mark(source: DataFrame, mark, with_id: bool = False) -> DataFrame:
+    """Source rows after a stored mark (see ``run_time_poll``)."""
+    if mark is None:
+        return source
+    if with_id:
+        return rows_after_time_id(source, mark[0], mark[1])
+    return rows_after_time(source, mark)
+
+
 # ---------------------------------------------------------------- change capture
 
 
@@ -116,6 +154,17 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "id") -> Data
     )
 
 
+def publish_changes(table, changes: DataFrame, version: int, key: str = "id") -> int:
+    """Apply captured changes to a versioned table and publish the result as ``version``.
+
+    A version already published (the same changes delivered again) changes nothing.
+    """
+    if version <= table.version():
+        return table.version()
+    current = table.read()
+    return table.publish(apply_changes(current, changes, key), version)
+
+
 # ---------------------------------------------------------------- schema-carrying messages
 
 _CONNECT_TYPES = {

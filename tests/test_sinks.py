@@ -124,3 +124,26 @@ def test_versioned_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert sum(1 for p in st["buckets"].values() if "/v=1-" in p) == 1
     got = {r.k: r.n for r in t.read().collect()}
     assert got[7] == 6 and got[8] == 1 and len(got) == 100
+
+
+def test_time_polls_store_marks_after_writing(spark, base_dir, tmp_path):
+    source = spark.read.parquet(f"{base_dir}/source_rows.parquet")
+    written = []
+    for with_id in (False, True):
+        marks = MarkStore(spark, str(tmp_path / f"marks-{with_id}"))
+        written.clear()
+        n1 = R.run_time_poll(lambda m: R.poll_after_mark(source, m, with_id), written.append, marks, with_id)
+        assert n1 == source.count()
+        assert R.run_time_poll(lambda m: R.poll_after_mark(source, m, with_id), written.append, marks, with_id) == 0
+        assert marks.load() is not None
+
+
+def test_changes_published_once(spark, base_dir, tmp_path):
+    sink = spark.read.parquet(f"{base_dir}/sink_rows.parquet")
+    changes = spark.read.parquet(f"{base_dir}/row_changes.parquet")
+    table = VersionedTable(spark, str(tmp_path / "replica"))
+    table.publish(sink, 0)
+    R.publish_changes(table, changes, 1)
+    assert same(table.read(), R.cdc_apply(spark, base_dir))
+    R.publish_changes(table, changes, 1)
+    assert table.version() == 1 and same(table.read(), R.cdc_apply(spark, base_dir))
