@@ -127,8 +127,10 @@ def changelog_records(log: DataFrame, fields) -> DataFrame:
 
 
 def pricing_records(pricing_log: DataFrame) -> DataFrame:
+    """Price changelog records: versions and deletes."""
     return changelog_records(pricing_log, PRICING_FIELDS)
 
 
 def profile_records(profile_log: DataFrame) -> DataFrame:
+    """Profile changelog records: versions and deletes."""
     return changelog_records(profile_log, PROFILE_FIELDS)

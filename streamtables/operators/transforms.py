@@ -45,6 +45,7 @@ def rename(mapping: dict[str, str]) -> Step:
 
 
 def drop(names: Iterable[str]) -> Step:
+    """Remove the listed fields; names not present are ignored."""
     names = list(names)
     return lambda df: df.drop(*[n for n in names if n in df.columns])
 

@@ -36,6 +36,7 @@ def build_sql_events(decoded: DataFrame) -> DataFrame:
 
 
 def build_purchases(decoded: DataFrame) -> DataFrame:
+    """Purchases with an event time: user, amount, country, time and record position."""
     return build_sql_events(decoded).where(F.col("event_type") == "PURCHASE").select(*PURCHASE_COLUMNS)
 
 
@@ -89,6 +90,7 @@ def build_profile_table(profile_log: DataFrame) -> DataFrame:
 
 
 def build_enriched_purchases(decoded: DataFrame, profile_ranges: DataFrame, **join_opts) -> DataFrame:
+    """Purchases joined to the profile version in force at their record time (inner)."""
     purchases = decoded.where(F.col("event_type") == "PURCHASE").where(F.col("user_id").isNotNull())
     joined = asof_join(
         purchases,
@@ -174,22 +176,27 @@ def activity_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def activity_decode_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity records with a value that does not decode: malformed, or a field of the wrong JSON type."""
     return D.undecodable_activity(load(spark, base_dir, "activity_log"))
 
 
 def purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The purchase stream: events of type exactly PURCHASE that carry an event time."""
     return build_purchases(activity_decode(spark, base_dir))
 
 
 def country_purchases(spark: SparkSession, base_dir: str, country: str = "France") -> DataFrame:
+    """Purchases whose country equals ``country`` exactly (case and blanks count)."""
     return purchases(spark, base_dir).where(F.col("country") == F.lit(country))
 
 
 def high_value_purchases(spark: SparkSession, base_dir: str, minimum: float = 100) -> DataFrame:
+    """Purchases with an amount strictly above ``minimum``."""
     return purchases(spark, base_dir).where(F.col("amount") > F.lit(minimum))
 
 
 def login_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Login events with an event time, all their fields."""
     return (
         build_sql_events(activity_decode(spark, base_dir))
         .where(F.col("event_type") == "LOGIN")
@@ -198,6 +205,7 @@ def login_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def categorized_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases sized SMALL/MEDIUM/LARGE (a null amount is LARGE), with 20 percent tax and the total with tax."""
     amount = F.col("amount")
     category = F.when(amount < 50, "SMALL").when(amount < 150, "MEDIUM").otherwise("LARGE")
     return purchases(spark, base_dir).select(
@@ -210,6 +218,7 @@ def categorized_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def events_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of events per event type (exact text), copies included."""
     return (
         build_sql_events(activity_decode(spark, base_dir))
         .where(F.col("event_type").isNotNull())
@@ -219,6 +228,7 @@ def events_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def login_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of logins per country (exact text); null countries skipped."""
     return (
         login_events(spark, base_dir)
         .where(F.col("country").isNotNull())
@@ -247,10 +257,12 @@ def global_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_total_spent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user spending table: purchase count, exact total, average, largest and smallest amount."""
     return build_user_totals(purchases(spark, base_dir))
 
 
 def purchases_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country: purchase count, exact total and average amount."""
     return (
         purchases(spark, base_dir)
         .where(F.col("country").isNotNull())
@@ -284,6 +296,7 @@ def top_spenders(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 def purchases_tumbling(
     spark: SparkSession, base_dir: str, size_ms: int = 30_000, grace_ms: int = DAY_MS
 ) -> DataFrame:
+    """Purchases per country and tumbling event-time window, late records dropped, with an HH:mm:ss label."""
     events = build_sql_events(activity_decode(spark, base_dir))
     kept = _tumbling_windows(events, size_ms, grace_ms)
     return kept.groupBy("country", "window_start", "window_end").agg(
@@ -308,6 +321,7 @@ def purchases_hopping(
     advance_ms: int = 30_000,
     grace_ms: int = DAY_MS,
 ) -> DataFrame:
+    """Purchases per country in hopping windows; each purchase falls in size/advance windows."""
     events = build_sql_events(activity_decode(spark, base_dir))
     with_prior = prior_max(events, "_partition", "_offset", "event_time")
     rows = (
@@ -342,6 +356,7 @@ def user_purchases_per_minute(spark: SparkSession, base_dir: str, size_ms: int =
 
 
 def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * 60_000) -> DataFrame:
+    """Sessions per user: events more than ``gap_ms`` apart start a new session."""
     events = (
         activity_decode(spark, base_dir)
         .where(F.col("user_id").isNotNull())
@@ -358,6 +373,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * 60_000)
 
 
 def purchases_with_stats(spark: SparkSession, base_dir: str, mode: str = "running") -> DataFrame:
+    """Each purchase with the user's spending statistics up to it (``mode``: running, prior or final)."""
     return build_purchase_stats(purchases(spark, base_dir), mode).select(
         "user_id", "amount", "country", "event_time",
         "user_total_spent", "user_avg_spent", "user_purchase_count",
@@ -392,6 +408,7 @@ def aggregate_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purchase_count_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases per record key of the activity log; keyless records skipped."""
     return (
         activity_decode(spark, base_dir)
         .where((F.col("event_type") == "PURCHASE") & F.col("_key").isNotNull())
@@ -414,6 +431,7 @@ def total_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current profile per user key from the profile changelog; deleted users are absent."""
     return build_profile_table(load(spark, base_dir, "profile_log"))
 
 
@@ -430,12 +448,14 @@ def latest_by_offset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enriched_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each purchase with the user's name and tier as they were at its record time."""
     decoded = activity_decode(spark, base_dir)
     ranges = build_profile_ranges(load(spark, base_dir, "profile_log"))
     return build_enriched_purchases(decoded, ranges)
 
 
 def gold_purchases(spark: SparkSession, base_dir: str, tier: str = "GOLD") -> DataFrame:
+    """Enriched purchases whose tier at purchase time is exactly ``tier``."""
     return enriched_purchases(spark, base_dir).where(F.col("userTier") == F.lit(tier))
 
 

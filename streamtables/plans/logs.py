@@ -36,18 +36,22 @@ def topic_seek(spark: SparkSession, base_dir: str, starts: dict[int, int] | None
 
 
 def stream_head(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` activity records in (timestamp, partition, offset) order."""
     return head(_log(spark, base_dir, "activity_log"), n)
 
 
 def dedupe_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quote log without redelivered copies; the lowest offset of each copy group stays."""
     return M.dedupe_copies(_log(spark, base_dir, "quote_log"))
 
 
 def compact_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile changelog compacted: last record per (partition, key), tombstones included."""
     return M.compact(_log(spark, base_dir, "profile_log"))
 
 
 def purge_tombstones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The compacted profile changelog without keys whose last record is a delete."""
     return M.purge_tombstones(_log(spark, base_dir, "profile_log"))
 
 
@@ -60,6 +64,7 @@ def _as_of_us(log: DataFrame) -> int:
 def retain_by_time(
     spark: SparkSession, base_dir: str, retention_ms: int = 7 * DAY_MS, as_of_us: int | None = None
 ) -> DataFrame:
+    """Activity records no older than ``retention_ms`` before ``as_of`` (default: the newest record)."""
     log = _log(spark, base_dir, "activity_log")
     if as_of_us is None:
         as_of_us = _as_of_us(log)
@@ -67,6 +72,7 @@ def retain_by_time(
 
 
 def retain_by_size(spark: SparkSession, base_dir: str, budget: int = 1_000_000) -> DataFrame:
+    """Per partition, the newest activity records that fit ``budget`` bytes of key plus value."""
     return M.retain_by_size(_log(spark, base_dir, "activity_log"), budget)
 
 
@@ -77,6 +83,7 @@ def retain_combined(
     budget: int = 1_000_000,
     as_of_us: int | None = None,
 ) -> DataFrame:
+    """Activity records kept by both the time and the size rule."""
     log = _log(spark, base_dir, "activity_log")
     if as_of_us is None:
         as_of_us = _as_of_us(log)
@@ -84,6 +91,7 @@ def retain_combined(
 
 
 def partition_by_key(spark: SparkSession, base_dir: str, n: int = 6) -> DataFrame:
+    """A layout of the activity log over ``n`` partitions: equal keys together, in order, dense offsets."""
     return M.assign_partitions(_log(spark, base_dir, "activity_log"), n)
 
 
@@ -103,21 +111,25 @@ def write_partitioned(layout: DataFrame, log: DataFrame, path: str) -> None:
 
 
 def all_logs(spark: SparkSession, base_dir: str, names=LOG_TABLES) -> DataFrame:
+    """The named logs as one DataFrame."""
     frames = [_log(spark, base_dir, n) for n in names]
     return reduce(DataFrame.unionByName, frames)
 
 
 def partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, bytes, offset and time range and tombstones per (topic, partition) of all logs."""
     return M.partition_profile(all_logs(spark, base_dir))
 
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per consumer group and partition: latest committed offset, log end and lag."""
     commits = load(spark, base_dir, "offset_commits")
     logs = all_logs(spark, base_dir, CONSUMED_LOGS).select("topic", "partition", "offset")
     return M.consumer_lag(commits, logs)
 
 
 def consumer_lag_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per consumer group and topic: total and largest lag, severity and partitions over the warning."""
     return M.lag_alerts(consumer_lag(spark, base_dir))
 
 

@@ -135,24 +135,29 @@ def dead_letter_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validated_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validated quote versions: the stream that feeds pricing, the read model and hourly aggregates."""
     return build_validated(quote_ingest(spark, base_dir))
 
 
 def price_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price versions per product with the time range in which each is in force."""
     return build_price_ranges(load(spark, base_dir, "pricing_log"))
 
 
 def enriched_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validated quotes priced with the version in force at their time, with the premium after tax."""
     return build_enriched(validated_quotes(spark, base_dir), price_ranges(spark, base_dir))
 
 
 def quote_read_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The read model: the latest enriched version of each quote id."""
     return build_read_model(enriched_quotes(spark, base_dir))
 
 
 def quote_hourly_aggregates(
     spark: SparkSession, base_dir: str, size_ms: int = HOUR_MS, grace_ms: int = 0
 ) -> DataFrame:
+    """Validated quotes and base premium per customer and hour of record time; no grace for late records."""
     return build_hourly(validated_quotes(spark, base_dir), size_ms, grace_ms)
 
 
@@ -196,11 +201,13 @@ def quote_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quote_count_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed quotes of the read model per product code."""
     rm = listed(quote_read_model(spark, base_dir))
     return rm.groupBy("productCode").agg(F.count(F.lit(1)).alias("quote_count"))
 
 
 def smallest_quote_id(read_model: DataFrame) -> str | None:
+    """The smallest quote id of a read model in binary string order (a single value)."""
     row = read_model.agg(F.min("quoteId").alias("m")).first()
     return None if row is None else row["m"]
 
@@ -219,10 +226,12 @@ def list_quotes(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFra
 
 
 def quotes_by_customer(spark: SparkSession, base_dir: str, customer_id: str = "C000000000") -> DataFrame:
+    """Listed quotes whose latest enriched version belongs to ``customer_id``."""
     return listed(quote_read_model(spark, base_dir)).where(F.col("customerId") == F.lit(customer_id))
 
 
 def quotes_by_product(spark: SparkSession, base_dir: str, product_code: str = "HEALTH") -> DataFrame:
+    """Listed quotes of one product code (exact text)."""
     return listed(quote_read_model(spark, base_dir)).where(F.col("productCode") == F.lit(product_code))
 
 
@@ -289,6 +298,7 @@ def build_active_from_decoded(decoded: DataFrame, price_ranges: DataFrame, **joi
 
 
 def active_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The read model in which a cancellation deletes the quote."""
     return build_active_from_decoded(quote_ingest(spark, base_dir), price_ranges(spark, base_dir))
 
 

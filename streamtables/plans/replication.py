@@ -26,16 +26,19 @@ SINK_COLUMNS = ["id", "message", "created_at"]
 
 
 def rows_after_id(source: DataFrame, last_id: int) -> DataFrame:
+    """Source rows with an id above the stored mark."""
     return source.where(F.col("id") > F.lit(last_id))
 
 
 def rows_after_time(source: DataFrame, last_ts=None) -> DataFrame:
+    """Source rows modified strictly after the stored time mark (all rows without a mark)."""
     if last_ts is None:
         return source
     return source.where(F.col("updated_at") > F.lit(last_ts).cast("timestamp_ntz"))
 
 
 def rows_after_time_id(source: DataFrame, t=None, i=None) -> DataFrame:
+    """Source rows after a (modification time, id) mark, so rows sharing a time are not lost."""
     if t is None:
         return source
     ts = F.lit(t).cast("timestamp_ntz")
@@ -54,6 +57,7 @@ def new_rows(batch: DataFrame, sink_keys: DataFrame, key: str = "id") -> DataFra
 
 
 def conflicts(batch: DataFrame, sink_keys: DataFrame, key: str = "id") -> DataFrame:
+    """Keys of a batch that the sink already holds."""
     return batch.join(sink_keys.select(key), key, "left_semi").select(key)
 
 
@@ -262,28 +266,34 @@ def jdbc_incremental_copy(spark: SparkSession, base_dir: str, last_id: int = 0)
 
 
 def jdbc_timestamp_poll(spark: SparkSession, base_dir: str, last_ts=None) -> DataFrame:
+    """Source rows modified after ``last_ts`` (all rows on the first poll)."""
     return rows_after_time(load(spark, base_dir, "source_rows"), last_ts)
 
 
 def jdbc_timestamp_id_poll(spark: SparkSession, base_dir: str, t=None, i=None) -> DataFrame:
+    """Source rows after the (time, id) mark ``(t, i)`` (all rows on the first poll)."""
     return rows_after_time_id(load(spark, base_dir, "source_rows"), t, i)
 
 
 def jdbc_bulk_copy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole source table, as every bulk poll reads it."""
     return load(spark, base_dir, "source_rows")
 
 
 def jdbc_insert_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sink table after inserting the source rows it does not hold yet."""
     batch = load(spark, base_dir, "source_rows").select(*SINK_COLUMNS)
     return insert_into(load(spark, base_dir, "sink_rows"), batch)
 
 
 def jdbc_insert_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of the batch that the sink already holds, reported instead of overwritten."""
     batch = load(spark, base_dir, "source_rows").select(*SINK_COLUMNS)
     return conflicts(batch, load(spark, base_dir, "sink_rows"))
 
 
 def cdc_apply(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The replicated table after applying the captured changes."""
     return apply_changes(load(spark, base_dir, "sink_rows"), load(spark, base_dir, "row_changes"))
 
 

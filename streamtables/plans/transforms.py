@@ -23,12 +23,18 @@ DEFAULT_CHAIN = [
 
 
 def connector_transform_chain(spark: SparkSession, base_dir: str, steps=None) -> DataFrame:
+    """Replicated rows through an ordered chain of field transforms.
+
+    The default chain renames ``message``, adds ``origin``, drops ``created_at`` and
+    renders ``updated_at`` as ISO 8601 text.
+    """
     return X.chain(load(spark, base_dir, "source_rows"), DEFAULT_CHAIN if steps is None else steps)
 
 
 def insert_static_field(
     spark: SparkSession, base_dir: str, name: str = "data_source", value: str = "source-db"
 ) -> DataFrame:
+    """Replicated rows with a constant text field added last."""
     return X.chain(load(spark, base_dir, "source_rows"), [X.insert_static(name, value)])
 
 
@@ -40,32 +46,38 @@ def insert_timestamp_field(spark: SparkSession, base_dir: str, clock="record") -
 
 
 def rename_fields(spark: SparkSession, base_dir: str, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Replicated rows with fields renamed in place."""
     mapping = {"message": "text", "created_at": "created"} if mapping is None else mapping
     return X.chain(load(spark, base_dir, "source_rows"), [X.rename(mapping)])
 
 
 def drop_fields(spark: SparkSession, base_dir: str, names=("created_at",)) -> DataFrame:
+    """Replicated rows without the listed fields."""
     return X.chain(load(spark, base_dir, "source_rows"), [X.drop(names)])
 
 
 def mask_fields(spark: SparkSession, base_dir: str, names=("message",), replacement: str = X.MASK) -> DataFrame:
+    """Replicated rows with whole values of the listed fields masked."""
     return X.chain(load(spark, base_dir, "source_rows"), [X.mask(names, replacement)])
 
 
 def convert_timestamp(
     spark: SparkSession, base_dir: str, field: str = "updatedAt", fmt: str = ISO_MILLIS_UTC
 ) -> DataFrame:
+    """A quote time field rendered as ISO 8601 text in UTC."""
     rows = Q.quote_ingest(spark, base_dir)
     out = f"{field}_iso"
     return X.chain(rows, [X.to_text_time(field, fmt, target=out)]).select("_partition", "_offset", out)
 
 
 def value_to_key(spark: SparkSession, base_dir: str, fields=("customerId", "productCode")) -> DataFrame:
+    """A new record key per quote: compact JSON of the chosen fields."""
     rows = Q.quote_ingest(spark, base_dir)
     return rows.select("_partition", "_offset", X.json_of(list(fields)).alias("new_key"))
 
 
 def rekey(spark: SparkSession, base_dir: str, field: str = "productCode") -> DataFrame:
+    """Validated quotes re-keyed by another field."""
     rows = Q.validated_quotes(spark, base_dir)
     return rows.select(
         "quoteId", "customerId", "productCode", "basePremium",
@@ -81,6 +93,7 @@ def map_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flat_map_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per header entry of each quote record."""
     return X.header_rows(read_log(spark, log_path(base_dir, "quote_log")))
 
 
@@ -106,6 +119,7 @@ def build_ingest_defaults(rows: DataFrame) -> DataFrame:
 
 
 def ingest_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded quotes with missing id, status and times filled in."""
     return build_ingest_defaults(Q.quote_ingest(spark, base_dir))
 
 
@@ -123,6 +137,7 @@ def build_json_records(rows: DataFrame, topic: str) -> DataFrame:
 
 
 def json_publish(spark: SparkSession, base_dir: str, topic: str = "validated-quotes") -> DataFrame:
+    """Validated quotes as keyed JSON records for a new topic."""
     return build_json_records(Q.validated_quotes(spark, base_dir), topic)
 
 

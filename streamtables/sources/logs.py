@@ -86,4 +86,5 @@ def head(log: DataFrame, n: int) -> DataFrame:
 
 
 def log_path(base_dir: str, name: str) -> str:
+    """Path of a log stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
