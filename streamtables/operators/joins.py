@@ -34,25 +34,34 @@ def validity_ranges(
     order: list[str],
     delete_flag: str,
     payload: list[str],
+    bucket: int = 86_400_000_000,
 ) -> DataFrame:
     """Turn changelog records into version ranges.
 
     A version of a key starts at its ``time`` and ends at the key's next record (version
     or delete) in ``order``; deletes start nothing.  Output columns: ``key``,
     ``valid_from``, ``valid_to`` (null = open), then ``payload``.
+
+    The next record is found inside each (key, time bucket) with a window, and for the
+    last record of a bucket it is the first record of the key's next non-empty bucket,
+    taken from a per-bucket table with one row per bucket.  A key with very many
+    versions is thus spread over its buckets.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
+    r = records.where(F.col(key).isNotNull()).withColumn("_vb", F.floor(F.col(time) / F.lit(bucket)))
+    inside = Window.partitionBy(key, "_vb").orderBy(*[F.col(c) for c in order])
+    firsts = r.groupBy(key, "_vb").agg(F.min(time).alias("_first"))
+    across = Window.partitionBy(key).orderBy("_vb")
+    firsts = firsts.select(key, "_vb", F.lead("_first").over(across).alias("_next_first"))
     return (
-        records.where(F.col(key).isNotNull())
+        r.withColumn("_next", F.lead(F.col(time)).over(inside))
+        .join(firsts, [key, "_vb"], "left")
+        .where(~F.col(delete_flag))
         .select(
             key,
             F.col(time).alias("valid_from"),
-            F.lead(F.col(time)).over(w).alias("valid_to"),
-            delete_flag,
+            F.coalesce(F.col("_next"), F.col("_next_first")).alias("valid_to"),
             *payload,
         )
-        .where(~F.col(delete_flag))
-        .drop(delete_flag)
     )
 
 

@@ -100,3 +100,13 @@ def test_decode_counts_add_up(spark, base_dir):
         D.decode_activity(act).count() + D.undecodable_activity(act).count()
         + act.where(F.col("value").isNull()).count() == act.count()
     )
+
+
+def test_version_ranges_with_small_buckets(spark, base_dir):
+    from streamtables.operators.joins import validity_ranges
+
+    recs = D.profile_records(load(spark, base_dir, "profile_log")).withColumn("_us", F.unix_micros("_ts"))
+    args = dict(key="_key", time="_us", order=["_us", "_offset"], delete_flag="_delete", payload=["name", "tier"])
+    wide = validity_ranges(recs, bucket=10**17, **args)
+    narrow = validity_ranges(recs, bucket=3_600_000_000, **args)
+    assert same(wide, narrow)
