@@ -32,8 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
             )
         root = tempfile.mkdtemp(prefix="streamtables-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:
+            # some sessions refuse core settings at runtime; later calls then get
+            # another private folder, which is fine for local runs
+            pass
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 

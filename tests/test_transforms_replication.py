@@ -78,3 +78,16 @@ def test_cdc_apply_is_idempotent(spark, base_dir):
     changes = spark.read.parquet(f"{base_dir}/row_changes.parquet")
     twice = R.apply_changes(once, changes)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_generated_quote_ids_are_stable_and_distinct(spark, base_dir):
+    a = X.ingest_defaults(spark, base_dir)
+    b = X.ingest_defaults(spark, base_dir)
+    assert a.exceptAll(b).count() == 0
+    from streamtables.plans import quotes as Q
+    ingest = Q.quote_ingest(spark, base_dir)
+    filled = a.join(ingest.select("_partition", "_offset", F.col("quoteId").alias("orig")), ["_partition", "_offset"])
+    generated = filled.where(F.col("orig").isNull())
+    assert generated.select("quoteId").distinct().count() == generated.count()
+    assert generated.where(~F.col("quoteId").rlike("^Q-[0-9A-F]+$")).count() == 0
+    assert filled.where(F.col("status").isNull() | F.col("createdAt").isNull() | F.col("updatedAt").isNull()).count() == 0
