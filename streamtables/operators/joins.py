@@ -75,15 +75,19 @@ def asof_join(
     strategy: str = "auto",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     bucket: int = 86_400_000_000,
+    size_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join each fact to the version of its key in force at its time.
 
     ``fact_time`` and the ranges' ``valid_from``/``valid_to`` must be numbers on one
     scale (e.g. epoch microseconds).  A version stamped exactly at the fact's time
     applies.  ``ranges`` keeps its own column names; the caller selects what it needs.
+    ``size_bound`` is a cheaper DataFrame with at least as many rows as ``ranges`` (such
+    as the raw changelog) to count for the broadcast decision.
     """
     if strategy == "auto":
-        strategy = "broadcast" if row_count_at_most(ranges, max_broadcast_rows) else "bucketed"
+        counted = ranges if size_bound is None else size_bound
+        strategy = "broadcast" if row_count_at_most(counted, max_broadcast_rows) else "bucketed"
     f = facts.withColumn("_fk", fact_key).withColumn("_ft", fact_time)
     if strategy == "broadcast":
         cond = (

@@ -450,8 +450,8 @@ def latest_by_offset(spark: SparkSession, base_dir: str) -> DataFrame:
 def enriched_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each purchase with the user's name and tier as they were at its record time."""
     decoded = activity_decode(spark, base_dir)
-    ranges = build_profile_ranges(load(spark, base_dir, "profile_log"))
-    return build_enriched_purchases(decoded, ranges)
+    profile_log = load(spark, base_dir, "profile_log")
+    return build_enriched_purchases(decoded, build_profile_ranges(profile_log), size_bound=profile_log)
 
 
 def gold_purchases(spark: SparkSession, base_dir: str, tier: str = "GOLD") -> DataFrame:

@@ -146,7 +146,11 @@ def price_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validated quotes priced with the version in force at their time, with the premium after tax."""
-    return build_enriched(validated_quotes(spark, base_dir), price_ranges(spark, base_dir))
+    return build_enriched(
+        validated_quotes(spark, base_dir),
+        price_ranges(spark, base_dir),
+        size_bound=load(spark, base_dir, "pricing_log"),
+    )
 
 
 def quote_read_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -299,7 +303,11 @@ def build_active_from_decoded(decoded: DataFrame, price_ranges: DataFrame, **joi
 
 def active_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The read model in which a cancellation deletes the quote."""
-    return build_active_from_decoded(quote_ingest(spark, base_dir), price_ranges(spark, base_dir))
+    return build_active_from_decoded(
+        quote_ingest(spark, base_dir),
+        price_ranges(spark, base_dir),
+        size_bound=load(spark, base_dir, "pricing_log"),
+    )
 
 
 def late_records(
