@@ -28,9 +28,37 @@ def ms_to_ntz(ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ))
 
 
-def utc_text(ms: Column, fmt: str) -> Column:
-    """Render epoch milliseconds in UTC with a datetime pattern."""
-    return F.date_format(ms_to_ntz(ms), fmt)
+ISO_MILLIS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+CLOCK = "HH:mm:ss"
+_DAY_MS = 86_400_000
 
 
-ISO_MILLIS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def _clock(ms: Column) -> Column:
+    in_day = F.pmod(ms, F.lit(_DAY_MS))
+    return F.concat_ws(
+        ":",
+        _two(F.floor(in_day / 3_600_000)),
+        _two(F.pmod(F.floor(in_day / 60_000), F.lit(60))),
+        _two(F.pmod(F.floor(in_day / 1000), F.lit(60))),
+    )
+
+
+def utc_text(ms: Column, fmt: str) -> Column:
+    """Render epoch milliseconds in UTC with a datetime pattern.
+
+    The ISO 8601 and ``HH:mm:ss`` patterns are built with integer arithmetic and date
+    text, which no session time zone can shift.  Other patterns format a
+    ``TIMESTAMP_NTZ``; Spark's formatter passes that through the session zone, so set
+    the session to UTC for those.
+    """
+    if fmt == CLOCK:
+        return _clock(ms)
+    if fmt == ISO_MILLIS_UTC:
+        day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(ms / F.lit(_DAY_MS)).cast("int"))
+        millis = F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0")
+        return F.concat(day.cast("string"), F.lit("T"), _clock(ms), F.lit("."), millis, F.lit("Z"))
+    return F.date_format(ms_to_ntz(ms), fmt)

@@ -157,3 +157,24 @@ def test_active_in_one_pass_equals_two_branches(spark, base_dir):
     bucketed = Q.build_active_from_decoded(decoded, ranges, strategy="bucketed", bucket=3_600_000_000)
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
     assert bucketed.exceptAll(two).count() == 0 and two.exceptAll(bucketed).count() == 0
+
+
+def test_utc_text_ignores_the_session_zone(spark):
+    from streamtables.functions.time import ISO_MILLIS_UTC, utc_text
+
+    # 2025-03-09 02:44:30.089 UTC is inside New York's daylight-saving gap
+    rows = [(1741488270089,), (0,), (1741064767089,), (-1,)]
+    df = spark.createDataFrame(rows, "ms long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [(r.iso, r.clock) for r in df.select(
+            utc_text(F.col("ms"), ISO_MILLIS_UTC).alias("iso"), utc_text(F.col("ms"), "HH:mm:ss").alias("clock")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [
+        ("2025-03-09T02:44:30.089Z", "02:44:30"),
+        ("1970-01-01T00:00:00.000Z", "00:00:00"),
+        ("2025-03-04T05:06:07.089Z", "05:06:07"),
+        ("1969-12-31T23:59:59.999Z", "23:59:59"),
+    ]
