@@ -110,3 +110,12 @@ def test_version_ranges_with_small_buckets(spark, base_dir):
     wide = validity_ranges(recs, bucket=10**17, **args)
     narrow = validity_ranges(recs, bucket=3_600_000_000, **args)
     assert same(wide, narrow)
+
+
+def test_spread_only_touches_scans_with_fewer_tasks_than_cores(spark, base_dir):
+    log = load(spark, base_dir, "quote_log")
+    cores = spark.sparkContext.defaultParallelism
+    many = log.repartition(cores * 4)
+    assert D.spread(many) is many
+    few = log.coalesce(1)
+    assert D.spread(few).rdd.getNumPartitions() == cores
