@@ -209,6 +209,12 @@ def questions(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), F.when(several, F.element_at(lines, -1)).otherwise("").alias("answer"))
 
 
+def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold a test item; rows without a doc_id stay."""
+    leaks = find_leaks(docs.select("doc_id", "text"), items).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a test item."""
     docs, benchmark = (spark.read.parquet(table_path(base_dir, name)) for name in ("documents", "benchmark"))

@@ -184,6 +184,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return own.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one document left of each group: the one with the smallest doc_id.
+
+    Rows that share a doc_id stay or go together; rows without one stay.
+    """
+    stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
+    gone = near_duplicates(docs.select("doc_id", "text"), words, max_bits).where("doc_id is not null")
+    gone = gone.groupBy("doc_id").agg(F.max(stays).alias("stays")).where("not stays").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document."""
     return near_duplicates(spark.read.parquet(table_path(base_dir, "documents")))
