@@ -24,6 +24,7 @@ BUCKET_BITS = 15
 MAX_LABELS = 50_000
 #: Losing a good document counts as much as keeping so many bad ones when the cut is chosen.
 KEEP_WEIGHT = 10
+SMOOTHING = 20
 
 
 def _ngrams(part: T.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,8 +66,8 @@ def ngram_log_ratios(docs: DataFrame, text: str, is_target: Column) -> np.ndarra
         raw[b], target[b] = r, t
     if not target.any():
         return np.zeros(size, np.float32)
-    log = lambda n: np.log((n + 1) / (n.sum() + size))
-    return (log(target) - log(raw)).astype(np.float32)
+    # rare n-grams say little: both counts start from the same SMOOTHING
+    return np.log((target + SMOOTHING) / (raw * target.sum() / raw.sum() + SMOOTHING)).astype(np.float32)
 
 
 def log_ratio(log_ratios: np.ndarray, text: Column) -> Column:
@@ -109,7 +110,8 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
 
     ``labels`` (doc_id, quality) names texts of the target kind (quality 1) and others (0);
     the ``MAX_LABELS`` with the smallest hashes are used.  k is the number of documents whose
-    ratio is on the good side of the cut between the two kinds, so it follows the input.
+    ratio is on the good side of the cut between the two kinds, so it follows the input.  The
+    cut is fitted on a quarter of the labelled documents that the target model never saw.
     Documents without a token are never drawn.  If no label says 1, all others are drawn.
     Rows that tie with the k-th draw all stay, as repeated rows do.  Columns of ``docs`` named
     ``log_ratio`` or ``draw`` are replaced.
@@ -118,11 +120,12 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     few = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("_quality"))
     few = few.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELS)
     known = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id", "left")
-    ratios = ngram_log_ratios(known, "text", F.col("_quality") == 1)
+    held_out = F.pmod(F.xxhash64(F.lit("cut"), "doc_id"), F.lit(4)) == 0
+    ratios = ngram_log_ratios(known, "text", (F.col("_quality") == 1) & ~held_out)
 
     draw = F.col("log_ratio") + gumbel_noise(F.col("doc_id"), seed)
     path = scratch_path(spark, "importance")
-    known.select("_quality", "doc_id", log_ratio(ratios, F.col("text")).alias("log_ratio")).select("_quality", "log_ratio", draw.alias("draw")).write.parquet(path)
+    known.select(F.when(held_out, F.col("_quality")).alias("_quality"), "doc_id", log_ratio(ratios, F.col("text")).alias("log_ratio")).select("_quality", "log_ratio", draw.alias("draw")).write.parquet(path)
     scores = spark.read.parquet(path)
     cut = _cut(scores.where("_quality is not null and log_ratio is not null").select("log_ratio", "_quality"))
     k = scores.where(F.col("log_ratio") >= cut).count()
