@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.llm import text as T
+from streamtables.llm.staging import staged
 from streamtables.llm.workers import share
 from streamtables.sources.tables import table_path
 
@@ -212,7 +213,7 @@ def questions(benchmark: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a test item; rows without a doc_id stay."""
     leaks = find_leaks(docs.select("doc_id", "text"), items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(staged(leaks, "leaks"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

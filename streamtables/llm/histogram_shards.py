@@ -14,7 +14,7 @@ from bisect import bisect_left, bisect_right
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtables.session import scratch_path
+from streamtables.llm.staging import staged
 from streamtables.sources.tables import table_path
 
 SHARDS = 24
@@ -87,9 +87,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id",
     """
     spark = docs.sparkSession
     size = (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long")
-    path = scratch_path(spark, "shard-keys")
-    docs.select(*_key(F.col(text), F.col(key)), size.alias("size")).write.parquet(path)
-    keys = spark.read.parquet(path)
+    keys = staged(docs.select(*_key(F.col(text), F.col(key)), size.alias("size")), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     cuts = -(-total // (shards * PIECE_BYTES)) or 1
     starts = [((0, 0), 0), *_boundaries(keys, shards * cuts, total, int(total / shards / cuts * TOLERANCE))] if total else [((0, 0), 0)]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from streamtables.llm import text as T
 from streamtables.llm.ranking import kth_largest
+from streamtables.llm.staging import staged
 from streamtables.llm.workers import share
-from streamtables.session import scratch_path
 from streamtables.sources.tables import table_path
 
 BUCKET_BITS = 15
@@ -116,7 +116,6 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     Rows that tie with the k-th draw all stay, as repeated rows do.  Columns of ``docs`` named
     ``log_ratio`` or ``draw`` are replaced.
     """
-    spark = docs.sparkSession
     few = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("_quality"))
     few = few.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELS)
     known = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id", "left")
@@ -124,9 +123,7 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     ratios = ngram_log_ratios(known, "text", (F.col("_quality") == 1) & ~held_out)
 
     draw = F.col("log_ratio") + gumbel_noise(F.col("doc_id"), seed)
-    path = scratch_path(spark, "importance")
-    known.select(F.when(held_out, F.col("_quality")).alias("_quality"), "doc_id", log_ratio(ratios, F.col("text")).alias("log_ratio")).select("_quality", "log_ratio", draw.alias("draw")).write.parquet(path)
-    scores = spark.read.parquet(path)
+    scores = staged(known.select(F.when(held_out, F.col("_quality")).alias("_quality"), "doc_id", log_ratio(ratios, F.col("text")).alias("log_ratio")).select("_quality", "log_ratio", draw.alias("draw")), "importance")
     cut = _cut(scores.where("_quality is not null and log_ratio is not null").select("log_ratio", "_quality"))
     k = scores.where(F.col("log_ratio") >= cut).count()
     least = kth_largest(scores, "draw", k)

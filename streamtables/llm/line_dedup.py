@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.llm import text as T
+from streamtables.llm.staging import staged
 from streamtables.llm.workers import share
-from streamtables.session import scratch_path
 from streamtables.sources.tables import table_path
 
 LEAST_LENGTH = 10
@@ -105,9 +105,7 @@ def repeated_lines(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
                 keys += some
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.string())], ["doc_id", "key"])
 
-    path = scratch_path(spark, "suspected-lines")
-    docs.select(F.coalesce("doc_id", F.lit(_LARGEST)), F.col("text").cast("string")).mapInArrow(suspect, "doc_id long, key string").write.parquet(path)
-    suspects = spark.read.parquet(path)
+    suspects = staged(docs.select(F.coalesce("doc_id", F.lit(_LARGEST)), F.col("text").cast("string")).mapInArrow(suspect, "doc_id long, key string"), "suspected-lines")
     firsts = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key", "first")
     return suspects.join(firsts, "key").where("doc_id <> first").groupBy("doc_id").agg(F.collect_set("key").alias("drop"))
 

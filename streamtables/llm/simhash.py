@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from streamtables.llm.components import components, merge_labels
 from streamtables.llm.workers import share
-from streamtables.session import scratch_path
+from streamtables.llm.staging import staged
 from streamtables.sources.tables import table_path
 
 SHINGLE_WORDS = 3
@@ -170,13 +170,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     fingerprints with at most ``max_bits`` differing bits; texts without a word have fingerprint
     zero and are linked like others.  A null doc_id is never the smallest unless all are null.
     """
-    spark = docs.sparkSession
-    share(spark)
-    path = scratch_path(spark, "simhash")
-    docs.select("doc_id", simhash(F.col("text"), words).alias("fingerprint")).write.parquet(f"{path}/documents")
-    own = spark.read.parquet(f"{path}/documents")
-    own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).write.parquet(f"{path}/fingerprints")
-    distinct = spark.read.parquet(f"{path}/fingerprints")
+    share(docs.sparkSession)
+    own = staged(docs.select("doc_id", simhash(F.col("text"), words).alias("fingerprint")), "simhash")
+    distinct = staged(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
     roots = components(near_links(distinct, max_bits))
     grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
@@ -192,7 +188,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
     gone = near_duplicates(docs.select("doc_id", "text"), words, max_bits).where("doc_id is not null")
     gone = gone.groupBy("doc_id").agg(F.max(stays).alias("stays")).where("not stays").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(staged(gone, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

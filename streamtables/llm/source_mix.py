@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtables.session import scratch_path
+from streamtables.llm.staging import staged
 from streamtables.sources.tables import table_path
 
 WEIGHTS = (5, 2, 1)
@@ -59,7 +59,7 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = M
     ``sizes`` has source, size and ``odds``, the random odds of each document.  The result is
     source, source_size, target, copies and ``last_rank`` (null: the sample is empty).
     """
-    targets = source_targets(sizes, weights, most)
+    targets = staged(source_targets(sizes, weights, most), "mix-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("copies", F.floor(rate + 1e-12)).withColumn("p", F.greatest(rate - F.col("copies"), F.lit(0.0)))
     rank = (F.col("odds") / (F.col("p") / (1 - F.col("p")))).alias("rank")
@@ -74,7 +74,7 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = M
     # a document is in if the middle of its words still lies before the end of the wanted ones
     taken = placed.where(F.col("before") + F.col("inside") - F.col("size") / 2 < F.col("wanted"))
     last = taken.groupBy(F.col("source").alias("_source")).agg(F.max("rank").alias("last_rank"))
-    return targets.join(last, F.expr("source <=> _source"), "left").drop("_source")
+    return staged(targets.join(last, F.expr("source <=> _source"), "left").drop("_source"), "mix-plan")
 
 
 def _beside(docs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -91,9 +91,7 @@ def _copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _sizes(docs: DataFrame, seed: int) -> DataFrame:
     """Written once, without the texts: doc_id, source, size and odds."""
-    path = scratch_path(docs.sparkSession, "mix")
-    docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _random_odds(F.col("doc_id"), seed).alias("odds")).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _random_odds(F.col("doc_id"), seed).alias("odds")), "mix-sizes")
 
 
 def mix_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
