@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.llm.staging import staged
 from streamtables.session import scratch_path
 from streamtables.sources.tables import table_path
 
@@ -74,21 +75,23 @@ def exact_duplicates(spark: SparkSession, path: str, text: str = "text", digest_
     after every run of ASCII white space became one space; null counts as empty.  The row with
     the smallest doc_id stays; of rows that share it, the first by file and position.
     """
-    memory = remember(spark, path, scratch_path(spark, "seen-texts"), text, digest_of)
-    rows = _located(spark.read.parquet(path), text, digest_of)
-    hits = memory.where("n > 1")
-    rows = rows.withColumn("text_sha256", digest(F.col("_text")))
-    single = rows.select("place", "digest", "text_sha256").join(hits.select("digest"), "digest", "left_anti")
-    single = single.select("place", F.col("place").alias("keep"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
-
-    again = rows.join(hits, "digest")
-    kept = again.where("place = keep").select(F.col("digest").alias("_digest"), F.col("_text").alias("_kept_text"))
-    compared = again.join(kept, F.col("digest") == F.col("_digest")).withColumn("other", F.when(F.col("_text") != F.col("_kept_text"), F.col("_text")))
-    groups = compared.groupBy("digest", "other").agg(F.min("place").alias("_keep"), F.count("place").alias("group_size"))
-    groups = groups.select(F.col("digest").alias("_d"), F.col("other").alias("_o"), "_keep", "group_size")
-    copies = compared.select("digest", "other", "place", "text_sha256").join(groups, F.expr("digest = _d and other <=> _o"))
-    every = single.unionByName(copies.select("place", F.col("_keep").alias("keep"), "group_size", "text_sha256"))
-    return every.select(F.col("place.doc_id").alias("doc_id"), F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("place") == F.col("keep")).alias("kept"), "text_sha256")
+    memory = staged(remember(spark, path, scratch_path(spark, "seen-texts"), text, digest_of), "digests")
+    docs = spark.read.parquet(path)
+    rows = _located(docs, text, digest_of).select("place", "digest", digest(F.col("_text")).alias("text_sha256")).join(memory, "digest")
+    rows = staged(rows, "located-texts")
+
+    # the full texts of the hits, each found by its place and compared with the one that is kept
+    hits = staged(rows.where("n > 1").select(F.col("place.file").alias("_file"), F.col("place.row").alias("_row"), "digest", "place", "keep", "text_sha256"), "hits")
+    found = docs.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"), F.col(text).alias("_raw")).join(hits, ["_file", "_row"])
+    found = staged(found.select("digest", "place", "keep", "text_sha256", normalized(F.col("_raw")).alias("_text")), "hit-texts")
+    kept = found.where("place = keep").select(F.col("digest").alias("_digest"), F.col("_text").alias("_kept_text"))
+    other = F.when(F.col("_text") != F.col("_kept_text"), F.col("_text")).alias("other")
+    compared = staged(found.join(kept, F.expr("digest = _digest")).select("digest", "place", "text_sha256", other), "compared")
+    groups = compared.groupBy(F.col("digest").alias("_digest"), F.col("other").alias("_other")).agg(F.min("place").alias("keep"), F.count("place").alias("n"))
+    copies = compared.join(groups, F.expr("digest = _digest and other <=> _other"))
+
+    every = rows.where("n = 1").select("place", "keep", "n", "text_sha256").unionByName(copies.select("place", "keep", "n", "text_sha256"))
+    return every.select(F.col("place.doc_id").alias("doc_id"), F.col("keep.doc_id").alias("keep_id"), F.col("n").alias("group_size"), (F.col("place") == F.col("keep")).alias("kept"), "text_sha256")
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
