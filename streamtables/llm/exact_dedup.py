@@ -23,6 +23,8 @@ STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # many small stores: no disk space is set aside for what they may write
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 STATE_PARTITIONS = 12
 
