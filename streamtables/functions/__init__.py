@@ -10,14 +10,18 @@ def byte_len(c: Column) -> Column:
 
 
 def utf8_text(c: Column) -> Column:
-    """Decode UTF-8 bytes to text."""
-    return F.decode(c, "UTF-8")
+    """Decode UTF-8 bytes to text; null where they aren't valid UTF-8."""
+    return F.try_validate_utf8(c.cast("string"))
 
 
-def exact_sum(c: Column, scale: int = 2) -> Column:
-    """Order-independent sum of money values: summed as decimals, returned as DOUBLE.
+def money(c: Column) -> Column:
+    """An amount as a decimal with 12 places, so that sums don't depend on the order rows meet.
 
-    Double additions depend on the order rows meet, which differs between plans and
-    runs; decimals of ``scale`` places add exactly.
+    Holds amounts below 10**26; null beyond.
     """
-    return F.sum(c.cast(f"decimal(18,{scale})")).cast("double")
+    return c.try_cast("decimal(38,12)")
+
+
+def exact_sum(c: Column) -> Column:
+    """Order-independent sum of money values: summed as decimals, returned as DOUBLE."""
+    return F.sum(money(c)).cast("double")

@@ -16,8 +16,14 @@ _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def object_map(text: Column) -> Column:
-    """``MAP<STRING, VARIANT>`` of a JSON object text; null if malformed or not an object."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    """``MAP<STRING, VARIANT>`` of a text that is one JSON object and nothing else; null otherwise.
+
+    The parser ignores what follows the first value, so the text is parsed as the first of
+    two elements: only if the second one comes out as written was there nothing in between.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
+    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.try_variant_get(F.try_element_at(p, F.lit(2)), "$", "string") == "end"))
+    return F.try_variant_get(F.try_element_at(F.try_element_at(whole, F.lit(1)), F.lit(1)), "$", "map<string,variant>")
 
 
 def field_kind(obj: Column, name: str) -> Column:

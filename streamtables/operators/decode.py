@@ -81,17 +81,23 @@ def classify_quotes(quote_log: DataFrame) -> DataFrame:
 
 def decode_quotes(quote_log: DataFrame) -> DataFrame:
     """Strictly valid quote versions, typed, with record metadata."""
-    classified = classify_quotes(quote_log).where(F.col("_reason").isNull())
-    return classified.select(*QUOTE_COLUMNS, *META_COLUMNS)
+    return valid_quotes(classify_quotes(quote_log))
+
+
+def valid_quotes(classified: DataFrame) -> DataFrame:
+    """The records of ``classify_quotes`` that pass every check."""
+    return classified.where(F.col("_reason").isNull()).select(*QUOTE_COLUMNS, *META_COLUMNS)
 
 
 def quarantined_quotes(quote_log: DataFrame) -> DataFrame:
     """Rejected quote records, bytes unchanged, with the first failing check as ``error``."""
-    return (
-        classify_quotes(quote_log)
-        .where(F.col("_reason").isNotNull())
-        .select("partition", "offset", "key", "value", F.col("_reason").alias("error"))
-    )
+    return quarantined(classify_quotes(quote_log))
+
+
+def quarantined(classified: DataFrame) -> DataFrame:
+    """The records of ``classify_quotes`` that fail a check."""
+    rejected = classified.where(F.col("_reason").isNotNull())
+    return rejected.select("partition", "offset", "key", "value", F.col("_reason").alias("error"))
 
 
 def classify_activity(activity_log: DataFrame) -> DataFrame:

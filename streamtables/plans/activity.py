@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtables.functions import exact_sum
+from streamtables.functions import exact_sum, money
 from streamtables.functions.time import ts_to_ms, utc_text
 from streamtables.operators import decode as D
 from streamtables.operators.joins import asof_join, interval_join, lookup_join, validity_ranges
@@ -24,7 +24,7 @@ PURCHASE_COLUMNS = ["user_id", "amount", "country", "event_time", "_partition",
 
 
 def _money(c):
-    return F.col(c).cast("decimal(18,2)")
+    return money(F.col(c))
 
 
 # ---------------------------------------------------------------- building blocks
@@ -123,7 +123,7 @@ def build_purchase_stats(purchases: DataFrame, mode: str = "running", bucket_ms:
         )
         unkeyed = purchases.where(F.col("user_id").isNull()).select(
             *PURCHASE_COLUMNS,
-            F.lit(None).cast("decimal(28,2)").alias("_sum"),
+            F.lit(None).cast("decimal(38,12)").alias("_sum"),
             F.lit(None).cast("long").alias("_n"),
             F.lit(None).cast("long").alias("_count"),
         )

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.functions import money
 from streamtables.operators import decode as D
 from streamtables.plans import quotes as Q
 from streamtables.schemas import QUOTE_FIELDS
@@ -62,7 +63,7 @@ def run_quote_batch(spark: SparkSession, quote_log: DataFrame, pricing_log: Data
     kept = _counted(_hourly_kept(validated), obs["aggregated"])
     hourly = kept.groupBy("customerId", "windowStart", "windowEnd").agg(
         F.count(F.lit(1)).alias("count"),
-        F.sum(F.coalesce(F.col("basePremium").cast("decimal(18,2)"), F.lit(0))).cast("double").alias("totalPremium"),
+        F.sum(F.coalesce(money(F.col("basePremium")), F.lit(0))).cast("double").alias("totalPremium"),
     )
     VersionedTable(spark, os.path.join(out_root, "hourly")).publish(hourly)
     return {s: int(obs[s].get.get("n", 0)) for s in STAGES}

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.functions import money
 from streamtables.functions.time import ts_to_ms
 from streamtables.operators import decode as D
 from streamtables.operators.joins import asof_join, validity_ranges
@@ -108,7 +109,7 @@ def build_hourly(validated: DataFrame, size_ms: int = HOUR_MS, grace_ms: int = 0
     )
     return kept.groupBy("customerId", "windowStart", "windowEnd").agg(
         F.count(F.lit(1)).alias("count"),
-        F.sum(F.coalesce(F.col("basePremium").cast("decimal(18,2)"), F.lit(0))).cast("double").alias("totalPremium"),
+        F.sum(F.coalesce(money(F.col("basePremium")), F.lit(0))).cast("double").alias("totalPremium"),
     )
 
 
@@ -168,7 +169,7 @@ def quote_hourly_aggregates(
 def quote_stats_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product: quotes in the read model, exact total and average premium after tax."""
     rm = listed(quote_read_model(spark, base_dir))
-    premium = F.coalesce(F.col("finalPremium").cast("decimal(18,4)"), F.lit(0).cast("decimal(18,4)"))
+    premium = F.coalesce(money(F.col("finalPremium")), F.lit(0))
     return (
         rm.groupBy("productCode")
         .agg(F.count(F.lit(1)).alias("quotes"), F.sum(premium).alias("_total"))
@@ -186,7 +187,7 @@ def quote_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     rm = listed(quote_read_model(spark, base_dir))
     per_product = rm.groupBy("productCode").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.coalesce(F.col("finalPremium").cast("decimal(18,6)"), F.lit(0))).alias("total"),
+        F.sum(F.coalesce(money(F.col("finalPremium")), F.lit(0))).alias("total"),
     )
     return (
         per_product.groupBy(F.lit(1).alias("_all"))

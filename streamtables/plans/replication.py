@@ -143,8 +143,7 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "id") -> Data
     changes (equal ``lsn``) count once.  A full outer join on the key, so nothing is
     broadcast and every key lands in exactly one task.
     """
-    once = changes.dropDuplicates(["lsn"])
-    last = latest_per_key(once.select(key, "lsn", "op", "message", "created_at"), [key], ["lsn"])
+    last = latest_per_key(changes.select(key, "lsn", "op", "message", "created_at"), [key], ["lsn"])
     last = last.select(
         F.col(key).alias("_ck"), F.col("op").alias("_op"),
         F.col("message").alias("_cmsg"), F.col("created_at").alias("_cts"),
@@ -223,12 +222,12 @@ def _spark_type(field: dict) -> T.DataType:
     return inverse[field["type"]]()
 
 
-def decode_with_schema(messages: DataFrame) -> DataFrame:
+def decode_with_schema(messages: DataFrame, known: T.StructType | None = None) -> DataFrame:
     """Typed rows from schema-carrying messages, each decoded by the schema it embeds.
 
     Only the distinct embedded schemas (a handful) are read on the driver; payloads are
     decoded in parallel with ``from_json``.  Fields marked as timestamps become
-    ``TIMESTAMP_NTZ`` in UTC.
+    ``TIMESTAMP_NTZ`` in UTC.  Without a message the columns are those of ``known``.
     """
     with_schema = messages.select(
         F.get_json_object("value", "$.schema").alias("_schema"),
@@ -248,7 +247,7 @@ def decode_with_schema(messages: DataFrame) -> DataFrame:
             cols.append((ms_to_ntz(c) if f.get("name") == TIMESTAMP_LOGICAL else c).alias(f["field"]))
         frames.append(part.select(*cols))
     if not frames:
-        return messages.sparkSession.createDataFrame([], T.StructType([]))
+        return messages.sparkSession.createDataFrame([], known or T.StructType([]))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -301,7 +300,7 @@ def schema_envelope_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source rows written as schema-carrying messages and decoded back."""
     rows = load(spark, base_dir, "source_rows")
     messages = encode_with_schema(rows, "source_rows", required=("id", "message"))
-    return decode_with_schema(messages)
+    return decode_with_schema(messages, rows.schema)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: The private folder that a local application got, so that all its calls share one.
+_own: dict[str, str] = {}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -25,19 +27,14 @@ def _is_local(spark: SparkSession) -> bool:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and published tables of this session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _own.get(spark.sparkContext.applicationId) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
             )
         root = tempfile.mkdtemp(prefix="streamtables-")
-        try:
-            spark.conf.set(CHECKPOINT_CONF, root)
-        except Exception:
-            # some sessions refuse core settings at runtime; later calls then get
-            # another private folder, which is fine for local runs
-            pass
+        _own[spark.sparkContext.applicationId] = root
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
