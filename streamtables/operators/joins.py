@@ -8,23 +8,35 @@ physical plans give the same exact answer:
   it to every task and probe it with an equi-join on the key plus the range condition.
   The fact side is never shuffled, so a hot key (a product holding a fifth of all
   quotes) costs nothing extra.
-* **bucketed** - otherwise, cut time into buckets, copy each version into the buckets
-  its range overlaps and equi-join on ``(key, bucket)``.  A hot key spreads over as many
-  tasks as it has buckets, and no task ever sees more than one bucket of one key.
+* **bucketed** - otherwise, cut time into buckets and equi-join on ``(key, bucket)``.  A
+  version is in the bucket that it starts in; a bucket with facts also gets the version
+  in force at its start.  A hot key spreads over as many tasks as it has buckets, and
+  how long a version is valid doesn't matter.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 _FAR_FUTURE = 2**62
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; stops reading after ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``MAX_BROADCAST_BYTES`` bytes.
+
+    Texts count with their length, other values as 8 bytes.  One aggregate over all tasks.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    width = reduce(add, [F.coalesce(F.octet_length(c), F.lit(0)) for c in texts], F.lit(8 * len(df.columns)))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def validity_ranges(
@@ -65,6 +77,33 @@ def validity_ranges(
     )
 
 
+def ranges_by_bucket(ranges: DataFrame, facts: DataFrame, key: str, bucket: int) -> DataFrame:
+    """The ranges with the start of a time bucket, ``_rbucket``, in which facts look them up.
+
+    ``facts`` has the key ``_fk`` and the bucket start ``_bucket``.  The range in force at the
+    start of a bucket is the last one of the key's earlier buckets, found on a table with one
+    row per key and bucket.  There is at most one such copy per key and bucket with facts.
+    """
+    until = F.coalesce(F.col("valid_to"), F.lit(_FAR_FUTURE))
+    started = ranges.withColumn("_rbucket", _bucket_start(F.col("valid_from"), bucket))
+    last = started.groupBy(key, "_rbucket").agg(
+        F.max_by(F.struct(*ranges.columns), F.struct(F.col("valid_from"), until)).alias("_last")
+    )
+    visited = facts.where(F.col("_fk").isNotNull()).select(F.col("_fk").alias(key), F.col("_bucket").alias("_rbucket")).distinct()
+    steps = last.withColumn("_visited", F.lit(False)).unionByName(
+        visited.withColumn("_visited", F.lit(True)), allowMissingColumns=True
+    )
+    earlier = Window.partitionBy(key).orderBy("_rbucket").rangeBetween(Window.unboundedPreceding, -1)
+    in_force = steps.withColumn("_last", F.last("_last", ignorenulls=True).over(earlier)).where(
+        F.col("_visited") & F.col("_last").isNotNull()
+    )
+    return started.unionByName(in_force.select("_last.*", "_rbucket").where(until > F.col("_rbucket")))
+
+
+def _bucket_start(time: Column, bucket: int) -> Column:
+    return time - F.pmod(time, F.lit(bucket))
+
+
 def asof_join(
     facts: DataFrame,
     ranges: DataFrame,
@@ -87,7 +126,7 @@ def asof_join(
     """
     if strategy == "auto":
         counted = ranges if size_bound is None else size_bound
-        strategy = "broadcast" if row_count_at_most(counted, max_broadcast_rows) else "bucketed"
+        strategy = "broadcast" if fits_broadcast(counted, max_broadcast_rows) else "bucketed"
     f = facts.withColumn("_fk", fact_key).withColumn("_ft", fact_time)
     if strategy == "broadcast":
         cond = (
@@ -97,20 +136,8 @@ def asof_join(
         )
         out = f.join(F.broadcast(ranges), cond, how)
     elif strategy == "bucketed":
-        f = f.withColumn("_bucket", F.floor(F.col("_ft") / F.lit(bucket)))
-        bounds = facts.agg(F.min(fact_time).alias("lo"), F.max(fact_time).alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            lo, hi = 0, 0
-        else:
-            lo, hi = int(bounds["lo"]), int(bounds["hi"])
-        first_b = F.floor(F.greatest(F.col("valid_from"), F.lit(lo)) / F.lit(bucket))
-        last_b = F.floor(
-            F.least(F.coalesce(F.col("valid_to") - 1, F.lit(hi)), F.lit(hi)) / F.lit(bucket)
-        )
-        r = ranges.where(F.coalesce(F.col("valid_to") - 1, F.lit(hi)) >= F.lit(lo)).where(
-            F.col("valid_from") <= F.lit(hi)
-        )
-        r = r.withColumn("_rbucket", F.explode(F.sequence(first_b, last_b)))
+        f = f.withColumn("_bucket", _bucket_start(F.col("_ft"), bucket))
+        r = ranges_by_bucket(ranges, f, range_key, bucket)
         cond = (
             (F.col("_fk") == F.col(range_key))
             & (F.col("_bucket") == F.col("_rbucket"))
@@ -135,7 +162,7 @@ def lookup_join(
     Beyond the bound the join is a shuffled sort-merge join, where adaptive execution
     splits partitions of hot keys.
     """
-    if row_count_at_most(table, max_broadcast_rows):
+    if fits_broadcast(table, max_broadcast_rows):
         table = F.broadcast(table)
     return facts.join(table, cond, how)
 

@@ -163,17 +163,21 @@ class VersionedTable:
         if version <= current:
             return current
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets))
-        batch = batch.withColumn(BUCKET, bucket)
-        touched = sorted(r[BUCKET] for r in batch.select(BUCKET).distinct().collect())
-        bucket_paths = dict(st.get("buckets", {})) if st else {}
-        old_paths = [bucket_paths[str(b)] for b in touched if str(b) in bucket_paths]
-        merged = batch
-        if old_paths:
-            old = self.spark.read.parquet(*old_paths).withColumn(BUCKET, bucket)
-            merged = old.unionByName(batch, allowMissingColumns=True)
-        merged = combine(merged).withColumn(BUCKET, bucket)
-        path = self._version_path(version)
-        merged.repartition(F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        # read twice below; a batch of a stateful stream must not be computed twice
+        batch = batch.withColumn(BUCKET, bucket).persist()
+        try:
+            touched = sorted(r[BUCKET] for r in batch.select(BUCKET).distinct().collect())
+            bucket_paths = dict(st.get("buckets", {})) if st else {}
+            old_paths = [bucket_paths[str(b)] for b in touched if str(b) in bucket_paths]
+            merged = batch
+            if old_paths:
+                old = self.spark.read.parquet(*old_paths).withColumn(BUCKET, bucket)
+                merged = old.unionByName(batch, allowMissingColumns=True)
+            merged = combine(merged).withColumn(BUCKET, bucket)
+            path = self._version_path(version)
+            merged.repartition(F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        finally:
+            batch.unpersist()
         for b in touched:
             bucket_paths[str(b)] = f"{path}/{BUCKET}={b}"
         _write_text_atomically(
