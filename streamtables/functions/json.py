@@ -94,8 +94,18 @@ def checked_keys(names) -> Column:
     return F.forall(F.col("_keys"), lambda k: F.array_contains(allowed, k))
 
 
-def drop_checks(df, fields):
-    return df.drop("_keys", *[f"_kind_{n}" for n, _, _ in fields])
+def settled(df, fields, results: dict[str, Column]):
+    """The fields and ``results`` as columns computed once, without those of ``with_field_checks``.
+
+    Later filters on a field, such as one on the status, don't parse the record again.
+    """
+    names = [n for n, _, _ in fields]
+    # the results get columns of their own first, so that generated code computes them
+    df = df.select("*", *[c.alias(f"_new_{n}") for n, c in results.items()])
+    once = {n: F.col(n) for n in names} | {n: F.col(f"_new_{n}") for n in results}
+    gone = {"_keys", *names, *[f"_kind_{n}" for n in names], *[f"_new_{n}" for n in results]}
+    packed = F.struct(*[c.alias(n) for n, c in once.items()])
+    return df.select(*[c for c in df.columns if c not in gone], F.inline(F.array(packed)))
 
 
 def field_text(text: Column, name: str) -> Column:

@@ -75,8 +75,7 @@ def classify_quotes(quote_log: DataFrame) -> DataFrame:
     Tombstones are left out.  Each value is parsed and checked once per record.
     """
     parsed = J.with_field_checks(with_meta(quote_log.where(F.col("value").isNotNull())), "_obj", QUOTE_FIELDS)
-    checked = J.drop_checks(parsed.withColumn("_why", quote_reject_reason()), QUOTE_FIELDS).drop("_obj")
-    return J.with_columns_once(checked, {"_reason": F.col("_why")}).drop("_why")
+    return J.settled(parsed, QUOTE_FIELDS, {"_reason": quote_reject_reason()}).drop("_obj")
 
 
 def decode_quotes(quote_log: DataFrame) -> DataFrame:
@@ -104,8 +103,7 @@ def classify_activity(activity_log: DataFrame) -> DataFrame:
     """Activity records with ``_ok`` and the typed event fields, parsed once per record."""
     parsed = J.with_field_checks(with_meta(activity_log.where(F.col("value").isNotNull())), "_obj", ACTIVITY_FIELDS)
     ok = F.col("_obj").isNotNull() & J.checked_types(ACTIVITY_FIELDS)
-    checked = J.drop_checks(parsed.withColumn("_good", ok), ACTIVITY_FIELDS).drop("_obj")
-    return J.with_columns_once(checked, {"_ok": F.col("_good")}).drop("_good")
+    return J.settled(parsed, ACTIVITY_FIELDS, {"_ok": ok}).drop("_obj")
 
 
 def decode_activity(activity_log: DataFrame) -> DataFrame:
