@@ -18,6 +18,7 @@ from streamtables.operators.joins import asof_join, interval_join, lookup_join,
 from streamtables.operators.ordered import prior_max
 from streamtables.operators.tables import latest_non_null_per_key, latest_per_key
 from streamtables.operators.windows import DAY_MS, hopping_starts, not_late, running_totals, sessions, tumbling
+from streamtables.sinks.staging import staged
 from streamtables.sources.tables import load
 
 PURCHASE_COLUMNS = ["user_id", "amount", "country", "event_time", "_partition", "_offset"]
@@ -185,6 +186,17 @@ def purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_purchases(activity_decode(spark, base_dir))
 
 
+def _timed_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events with a time as a table: windows read them for their rows and for what came before."""
+    events = build_sql_events(activity_decode(spark, base_dir))
+    return staged(events.select("event_type", "amount", "country", "event_time", "_partition", "_offset"), "timed-events")
+
+
+def _stored_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The purchase stream as a table: running statistics read it row by row and per time bucket."""
+    return staged(purchases(spark, base_dir), "purchases")
+
+
 def country_purchases(spark: SparkSession, base_dir: str, country: str = "France") -> DataFrame:
     """Purchases whose country equals ``country`` exactly (case and blanks count)."""
     return purchases(spark, base_dir).where(F.col("country") == F.lit(country))
@@ -297,8 +309,7 @@ def purchases_tumbling(
     spark: SparkSession, base_dir: str, size_ms: int = 30_000, grace_ms: int = DAY_MS
 ) -> DataFrame:
     """Purchases per country and tumbling event-time window, late records dropped, with an HH:mm:ss label."""
-    events = build_sql_events(activity_decode(spark, base_dir))
-    kept = _tumbling_windows(events, size_ms, grace_ms)
+    kept = _tumbling_windows(_timed_events(spark, base_dir), size_ms, grace_ms)
     return kept.groupBy("country", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("purchase_count"),
         exact_sum(F.col("amount")).alias("total_amount"),
@@ -322,8 +333,7 @@ def purchases_hopping(
     grace_ms: int = DAY_MS,
 ) -> DataFrame:
     """Purchases per country in hopping windows; each purchase falls in size/advance windows."""
-    events = build_sql_events(activity_decode(spark, base_dir))
-    with_prior = prior_max(events, "_partition", "_offset", "event_time")
+    with_prior = prior_max(_timed_events(spark, base_dir), "_partition", "_offset", "event_time")
     rows = (
         with_prior.where(F.col("event_type") == "PURCHASE")
         .where(F.col("country").isNotNull())
@@ -339,11 +349,9 @@ def purchases_hopping(
 
 def user_purchases_per_minute(spark: SparkSession, base_dir: str, size_ms: int = 60_000) -> DataFrame:
     """Purchases per user and minute of record time; no grace for late records."""
-    buys = (
-        activity_decode(spark, base_dir)
-        .where(F.col("event_type") == "PURCHASE")
-        .withColumn("_ms", ts_to_ms(F.col("_ts")))
-    )
+    decoded = activity_decode(spark, base_dir).where(F.col("event_type") == "PURCHASE")
+    buys = staged(decoded.select("user_id", "_partition", "_offset", "_ts"), "purchase-times")
+    buys = buys.withColumn("_ms", ts_to_ms(F.col("_ts")))
     with_prior = prior_max(buys.withColumn("_us", F.unix_micros("_ts")), "_partition", "_offset", "_us")
     start, end = tumbling(F.col("_ms"), size_ms)
     kept = (
@@ -363,7 +371,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * 60_000)
         .where(F.col("event_time").isNotNull())
     )
     s = sessions(
-        events,
+        staged(events.select("user_id", "event_type", "event_time"), "user-events"),
         "user_id",
         "event_time",
         gap_ms,
@@ -374,7 +382,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * 60_000)
 
 def purchases_with_stats(spark: SparkSession, base_dir: str, mode: str = "running") -> DataFrame:
     """Each purchase with the user's spending statistics up to it (``mode``: running, prior or final)."""
-    return build_purchase_stats(purchases(spark, base_dir), mode).select(
+    return build_purchase_stats(_stored_purchases(spark, base_dir), mode).select(
         "user_id", "amount", "country", "event_time",
         "user_total_spent", "user_avg_spent", "user_purchase_count",
         "_partition", "_offset",
@@ -383,7 +391,7 @@ def purchases_with_stats(spark: SparkSession, base_dir: str, mode: str = "runnin
 
 def above_average_purchases(spark: SparkSession, base_dir: str, mode: str = "running") -> DataFrame:
     """Purchases above the user's average, compared exactly: ``amount * n > sum``."""
-    stats = build_purchase_stats(purchases(spark, base_dir), mode)
+    stats = build_purchase_stats(_stored_purchases(spark, base_dir), mode)
     return stats.where(
         F.col("amount").isNotNull()
         & (F.col("_n") > 0)
@@ -398,7 +406,7 @@ def above_average_purchases(spark: SparkSession, base_dir: str, mode: str = "run
 
 def aggregate_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user's spending aggregate right after each purchase, as a changelog."""
-    rows = purchases(spark, base_dir).where(F.col("user_id").isNotNull())
+    rows = _stored_purchases(spark, base_dir).where(F.col("user_id").isNotNull())
     run = running_totals(rows, "user_id", ["event_time", "_partition", "_offset"], {"sum": _money("amount")})
     return run.select(
         "user_id", "_partition", "_offset",
@@ -462,18 +470,17 @@ def gold_purchases(spark: SparkSession, base_dir: str, tier: str = "GOLD") -> Da
 def global_lookup_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every event joined to the current profile of its user, without re-keying events."""
     events = activity_decode(spark, base_dir).where(F.col("user_id").isNotNull())
-    profiles = profile_table(spark, base_dir).select("user_key", F.col("name"), F.col("tier"))
+    profiles = staged(profile_table(spark, base_dir).select("user_key", "name", "tier"), "profiles")
     joined = lookup_join(events, profiles, F.col("user_id").cast("string") == F.col("user_key"))
     return joined.select("user_id", "event_type", "amount", "country", "name", "tier", "_partition", "_offset")
 
 
 def stream_stream_join(spark: SparkSession, base_dir: str, within_ms: int = 3_600_000) -> DataFrame:
     """Add-to-cart events paired with the same user's purchases within ``within_ms`` after."""
-    events = (
-        activity_decode(spark, base_dir)
-        .where(F.col("user_id").isNotNull())
-        .where(F.col("event_time").isNotNull())
+    events = build_sql_events(activity_decode(spark, base_dir)).where(
+        F.col("user_id").isNotNull() & F.col("event_type").isin("ADD_TO_CART", "PURCHASE")
     )
+    events = staged(events.select("event_type", *PURCHASE_COLUMNS), "carts-and-purchases")
     carts = events.where(F.col("event_type") == "ADD_TO_CART").select(
         F.col("user_id").alias("c_user"),
         F.col("_partition").alias("cart_partition"),

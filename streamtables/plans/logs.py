@@ -98,11 +98,12 @@ def partition_by_key(spark: SparkSession, base_dir: str, n: int = 6) -> DataFram
 def write_partitioned(layout: DataFrame, log: DataFrame, path: str) -> None:
     """Write a log laid out by ``assign_partitions`` as one folder per new partition.
 
+    Each file holds a run of consecutive offsets, so several tasks write one partition.
     ``path`` must not exist yet; an existing folder is never replaced.
     """
     rows = log.join(layout.select("partition", "offset", "new_partition", "new_offset"), ["partition", "offset"])
     (
-        rows.repartition("new_partition")
+        rows.repartitionByRange("new_partition", "new_offset")
         .sortWithinPartitions("new_partition", "new_offset")
         .write.mode("errorifexists")
         .partitionBy("new_partition")

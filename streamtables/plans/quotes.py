@@ -20,7 +20,9 @@ from streamtables.operators.joins import asof_join, validity_ranges
 from streamtables.operators.ordered import prior_max
 from streamtables.operators.tables import latest_per_key
 from streamtables.schemas import QUOTE_COLUMNS
-from streamtables.sources.tables import load
+from streamtables.sinks.snapshots import VersionedTable, derived_table
+from streamtables.sinks.staging import staged
+from streamtables.sources.tables import load, table_path
 
 HOUR_MS = 3_600_000
 
@@ -163,7 +165,8 @@ def quote_hourly_aggregates(
     spark: SparkSession, base_dir: str, size_ms: int = HOUR_MS, grace_ms: int = 0
 ) -> DataFrame:
     """Validated quotes and base premium per customer and hour of record time; no grace for late records."""
-    return build_hourly(validated_quotes(spark, base_dir), size_ms, grace_ms)
+    validated = validated_quotes(spark, base_dir).select("customerId", "basePremium", "_partition", "_offset", "_ts")
+    return build_hourly(staged(validated, "validated-quotes"), size_ms, grace_ms)
 
 
 def quote_stats_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,6 +214,21 @@ def quote_count_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return rm.groupBy("productCode").agg(F.count(F.lit(1)).alias("quote_count"))
 
 
+def published_read_model(spark: SparkSession, base_dir: str) -> VersionedTable:
+    """The read model as a table by quote id, which lookups and listings read."""
+    logs = [table_path(base_dir, name) for name in ("quote_log", "pricing_log")]
+
+    def build(table: VersionedTable) -> int:
+        return table.upsert(quote_read_model(spark, base_dir), ["_ts"], 0)
+
+    return derived_table(spark, "quote-read-model", logs, build, key=["quoteId"])
+
+
+def _read_model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = published_read_model(spark, base_dir).read()
+    return quote_read_model(spark, base_dir) if rows is None else rows  # None: no quote yet
+
+
 def smallest_quote_id(read_model: DataFrame) -> str | None:
     """The smallest quote id of a read model in binary string order (a single value)."""
     row = read_model.agg(F.min("quoteId").alias("m")).first()
@@ -219,25 +237,25 @@ def smallest_quote_id(read_model: DataFrame) -> str | None:
 
 def quote_by_id(spark: SparkSession, base_dir: str, quote_id: str | None = None) -> DataFrame:
     """Zero or one read-model row with exactly this id (the ``Q-`` rule does not apply)."""
-    rm = quote_read_model(spark, base_dir)
     if quote_id is None:
-        quote_id = smallest_quote_id(rm)
-    return rm.where(F.col("quoteId") == F.lit(quote_id))
+        quote_id = smallest_quote_id(_read_model_rows(spark, base_dir))
+    found = published_read_model(spark, base_dir).lookup(F.lit(quote_id).cast("string"))
+    return quote_read_model(spark, base_dir).where(F.lit(False)) if found is None else found
 
 
 def list_quotes(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
     """Up to ``limit`` listed quotes in id order (a top-k, not a full sort)."""
-    return listed(quote_read_model(spark, base_dir)).orderBy("quoteId").limit(limit)
+    return listed(_read_model_rows(spark, base_dir)).orderBy("quoteId").limit(limit)
 
 
 def quotes_by_customer(spark: SparkSession, base_dir: str, customer_id: str = "C000000000") -> DataFrame:
     """Listed quotes whose latest enriched version belongs to ``customer_id``."""
-    return listed(quote_read_model(spark, base_dir)).where(F.col("customerId") == F.lit(customer_id))
+    return listed(_read_model_rows(spark, base_dir)).where(F.col("customerId") == F.lit(customer_id))
 
 
 def quotes_by_product(spark: SparkSession, base_dir: str, product_code: str = "HEALTH") -> DataFrame:
     """Listed quotes of one product code (exact text)."""
-    return listed(quote_read_model(spark, base_dir)).where(F.col("productCode") == F.lit(product_code))
+    return listed(_read_model_rows(spark, base_dir)).where(F.col("productCode") == F.lit(product_code))
 
 
 def active_events(decoded: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -315,7 +333,8 @@ def late_records(
     spark: SparkSession, base_dir: str, size_ms: int = HOUR_MS, grace_ms: int = 0
 ) -> DataFrame:
     """Quote rows whose window had closed (with grace) before they arrived."""
-    rows = quote_ingest(spark, base_dir).withColumn("_us", F.unix_micros("_ts"))
+    rows = staged(quote_ingest(spark, base_dir).select("_partition", "_offset", "_ts"), "quote-times")
+    rows = rows.withColumn("_us", F.unix_micros("_ts"))
     with_prior = prior_max(rows, "_partition", "_offset", "_us")
     ms = ts_to_ms(F.col("_ts"))
     end = ms - F.pmod(ms, F.lit(size_ms)) + F.lit(size_ms)

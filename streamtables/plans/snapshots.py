@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from streamtables.operators import maintenance as M
 from streamtables.plans import activity as A
-from streamtables.session import scratch_path
-from streamtables.sinks.snapshots import VersionedTable
+from streamtables.sinks.snapshots import VersionedTable, derived_table
+from streamtables.sources.tables import table_path
 
 
-def publish_user_totals(spark: SparkSession, base_dir: str, root: str) -> VersionedTable:
-    """Compute the per-user spending table and publish it as the table's next version."""
-    table = VersionedTable(spark, root)
-    table.publish(A.user_total_spent(spark, base_dir))
-    return table
+def published_user_totals(spark: SparkSession, base_dir: str) -> VersionedTable:
+    """The per-user spending table, built anew once the activity log has changed."""
+    log = table_path(base_dir, "activity_log")
+    return derived_table(spark, "user-totals", [log], lambda table: table.publish(A.user_total_spent(spark, base_dir), 0))
 
 
 def pull(table: VersionedTable, order_by: list[Column]) -> DataFrame:
@@ -27,10 +26,9 @@ def pull(table: VersionedTable, order_by: list[Column]) -> DataFrame:
 
 
 def table_snapshot(spark: SparkSession, base_dir: str, order_by: list[Column] | None = None) -> DataFrame:
-    """Publish the spending table, then read back its latest snapshot in order."""
+    """The latest snapshot of the spending table, in order."""
     order_by = order_by or [F.col("total_spent").desc(), F.col("user_id").asc()]
-    table = publish_user_totals(spark, base_dir, scratch_path(spark, "user-totals"))
-    return pull(table, order_by)
+    return pull(published_user_totals(spark, base_dir), order_by)
 
 
 def compact_in_place(table: VersionedTable) -> int:

@@ -144,14 +144,15 @@ def json_publish(spark: SparkSession, base_dir: str, topic: str = "validated-quo
 def append_records(records: DataFrame, path: str, partitions: int) -> None:
     """Append records to a stored log; equal keys land in one partition folder.
 
-    Keyless records are spread by a hash of their source position.
+    Keyless records are spread by a hash of their source position.  Each file holds a run
+    of records in source order, so several tasks write one partition.
     """
     part = F.when(
         F.col("key").isNotNull(), F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))
     ).otherwise(F.pmod(F.xxhash64(F.col("src_partition"), F.col("src_offset")), F.lit(partitions)))
     (
         records.withColumn("partition", part.cast("int"))
-        .repartition(partitions, "partition")
+        .repartitionByRange("partition", "src_partition", "src_offset")
         .sortWithinPartitions("partition", "src_partition", "src_offset")
         .write.mode("append")
         .partitionBy("partition")
