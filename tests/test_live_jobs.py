@@ -63,3 +63,24 @@ def test_jobs_free_what_they_cache(spark, tmp_path):
     L.run_user_totals(spark, source, state)
     assert [r["total_spent"] for r in L.read_user_totals(spark, state).collect()] == [12.5]
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_live_totals_counts_and_hopping_windows_go_on_after_a_stop(spark, tmp_path):
+    source, state = str(tmp_path / "log"), str(tmp_path / "state")
+
+    def run():
+        L.run_purchase_totals(spark, source, state)
+        L.run_purchase_totals(spark, source, state, by=None)
+        L.run_event_counts(spark, source, state)
+        L.run_purchase_windows(spark, source, state, size="1 minute", slide="30 seconds")
+
+    login = {"user_id": 8, "event_type": "LOGIN", "country": "FR", "event_time": NOON}
+    land(spark, source, [purchase(NOON, 0.004), purchase(NOON + 40_000, None), ("8", login)])
+    run()
+    land(spark, source, [purchase(NOON, 0.008), purchase(None, 5.0)])
+    run()
+    assert [tuple(r) for r in L.read_purchase_totals(spark, state).collect()] == [("FR", 3, 0.012, 0.006)]
+    assert [tuple(r) for r in L.read_purchase_totals(spark, state, by=None).collect()] == [("GLOBAL", 3, 0.012, 0.006)]
+    assert {tuple(r) for r in L.read_event_counts(spark, state).collect()} == {("PURCHASE", 3), ("LOGIN", 1)}
+    windows = {(r["window_start"] - NOON, r["purchase_count"]) for r in L.read_purchase_windows(spark, state).collect()}
+    assert windows == {(-30_000, 2), (0, 3), (30_000, 1)}
