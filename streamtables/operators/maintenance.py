@@ -13,6 +13,7 @@ from streamtables.functions import byte_len
 from streamtables.operators.ordered import DEFAULT_BLOCK, dense_position, suffix_sum
 from streamtables.operators.tables import latest_per_key
 from streamtables.schemas import ENVELOPE_COLUMNS
+from streamtables.sinks.staging import staged
 
 
 def compact(log: DataFrame) -> DataFrame:
@@ -45,29 +46,27 @@ def retain_by_time(log: DataFrame, retention_ms: int, as_of_us: int) -> DataFram
     return log.where(F.col("timestamp") >= F.timestamp_micros(F.lit(cutoff_us)))
 
 
-def _with_suffix_bytes(log: DataFrame, block: int) -> DataFrame:
-    sized = log.withColumn("_size", byte_len(F.col("key")) + byte_len(F.col("value")))
-    return suffix_sum(sized, "partition", "offset", "_size", out="_newer_bytes", block=block)
+def _within_budget(log: DataFrame, budget: int, block: int) -> DataFrame:
+    """Per partition, the records newer than the newest one that no longer fits ``budget``.
+
+    Only positions and sizes are shuffled; the records themselves are filtered where they lie.
+    """
+    sizes = log.select("partition", "offset", (byte_len(F.col("key")) + byte_len(F.col("value"))).alias("_size"))
+    newer = suffix_sum(staged(sizes, "record-sizes"), "partition", "offset", "_size", out="_newer_bytes", block=block)
+    too_old = newer.where(F.col("_newer_bytes") > F.lit(budget)).groupBy("partition").agg(F.max("offset").alias("_cut"))
+    # one row per log partition
+    rows = log.join(F.broadcast(too_old), "partition", "left")
+    return rows.where(F.col("_cut").isNull() | (F.col("offset") > F.col("_cut")))
 
 
 def retain_by_size(log: DataFrame, budget: int, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Per partition, the newest records whose total size with all newer ones fits ``budget``."""
-    return (
-        _with_suffix_bytes(log, block)
-        .where(F.col("_newer_bytes") <= F.lit(budget))
-        .select(*ENVELOPE_COLUMNS)
-    )
+    return _within_budget(log, budget, block).select(*ENVELOPE_COLUMNS)
 
 
 def retain_combined(log: DataFrame, retention_ms: int, as_of_us: int, budget: int, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Records kept by both rules; the size rule counts every record, not only recent ones."""
-    cutoff_us = as_of_us - retention_ms * 1000
-    return (
-        _with_suffix_bytes(log, block)
-        .where(F.col("_newer_bytes") <= F.lit(budget))
-        .where(F.col("timestamp") >= F.timestamp_micros(F.lit(cutoff_us)))
-        .select(*ENVELOPE_COLUMNS)
-    )
+    return retain_by_time(_within_budget(log, budget, block), retention_ms, as_of_us).select(*ENVELOPE_COLUMNS)
 
 
 def assign_partitions(log: DataFrame, n: int, block: int = DEFAULT_BLOCK, rule=None) -> DataFrame:
