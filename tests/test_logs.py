@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from streamtables.operators import maintenance as M
 from streamtables.plans import logs as L
+from streamtables.schemas import ENVELOPE
 from support import assert_same
 
 NAMES = [
@@ -55,3 +56,12 @@ def test_small_blocks_give_same_running_values(spark, base_dir):
     a = M.assign_partitions(log, 4)
     b = M.assign_partitions(log, 4, block=5)
     assert a.exceptAll(b).count() == 0
+
+
+@pytest.mark.parametrize("block", [2, 1 << 20])
+def test_size_retention_keeps_the_newest_records_that_fit(spark, block):
+    # partition 0 holds 4 bytes a record, partition 1 one large record below a small one, partition 2 fits whole
+    sizes = [(0, o, 4) for o in range(6)] + [(1, 0, 1), (1, 1, 50), (1, 2, 3)] + [(2, 0, 5), (2, 1, 5)]
+    log = spark.createDataFrame([("t", p, o, None, b"x" * n, None, None) for p, o, n in sizes], ENVELOPE)
+    kept = {(r["partition"], r["offset"]) for r in M.retain_by_size(log, 12, block).collect()}
+    assert kept == {(0, 3), (0, 4), (0, 5), (1, 2), (2, 0), (2, 1)}
