@@ -26,6 +26,8 @@ TRAINING_PAGES = 600
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Elements whose content is never shown as text.
 HIDDEN = set("script style noscript template head title svg math iframe object video audio canvas select option textarea button".split())
+#: What a head can hold; anything else ends a head that has no end tag.
+IN_HEAD = set("html head title base basefont bgsound link meta style script noscript noframes template".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 #: An opening tag ends an open element of these in the same list, table or text.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -47,8 +49,18 @@ class _Tree(HTMLParser):
         self.texts: list[list] = []  # [element, pieces, characters in links]
         self.open, self.hidden, self.link, self.fresh = [0], [], False, True
 
+    def _end_hidden(self, tag):
+        """End an innermost hidden element that may go without its end tag."""
+        while self.hidden and self.hidden[-1] == tag:
+            self.hidden.pop()
+
     def handle_starttag(self, tag, attrs):
-        if tag in HIDDEN:
+        if tag not in IN_HEAD:
+            self._end_hidden("head")
+        if tag in ("option", "optgroup", "hr"):
+            self._end_hidden("option")
+        # what is opened in an option is noted too, to tell its end tags from those of elements around the option
+        if tag in HIDDEN or self.hidden[:1] == ["option"] and tag not in EMPTY and tag != "body":
             self.hidden.append(tag)
         if self.hidden:
             if tag == "body":  # an unclosed head
@@ -92,9 +104,16 @@ class _Tree(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.hidden:
-            if tag in self.hidden:
+            if tag in HIDDEN and tag in self.hidden:
                 del self.hidden[self.hidden.index(tag) :]
-            return
+                return
+            if tag in self.hidden:
+                while self.hidden.pop() != tag:
+                    pass
+                return
+            if self.hidden[0] != "option" or all(self.tag[i] != tag for i in self.open[1:]):
+                return
+            self.hidden.clear()  # the element around an open option ends
         if tag == "a":
             self.link = False
         if tag in INLINE:
@@ -106,6 +125,8 @@ class _Tree(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_hidden("head")
         if self.hidden:
             return
         if self.fresh:

@@ -272,6 +272,28 @@ def test_main_text_of_layouts_not_seen_in_training(spark):
     assert rows[3]["text"] == "A & B\n\none two three\n\nmore\n\nmore\n\nmore"
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<head><title>T</title>",
+        "<head><meta charset=utf-8><style>p {}</style><script>1</script>",
+        "<body><form><input list=a><datalist id=a><option value=x>X<option value=y>Y</datalist></form>",
+        "<body><div><datalist><option><div><div>X</div>Y</div><option><b>Z</datalist></div>",
+        "<body><select><option>X<option>Y</select>",
+    ],
+)
+def test_text_after_elements_without_end_tags(before):
+    page = before + "<article><h1>A title</h1><p>One, two.<p>Three.</article>"
+    tree = html_text.parse(page)
+    assert html_text.text_of(tree, np.ones(len(tree.tag), bool)) == "A title\n\nOne, two.\n\nThree."
+    assert tree.parent[tree.tag.index("article")] == 0
+
+
+def test_text_alone_ends_a_head():
+    tree = html_text.parse("<head><title>T</title>\nOne, two.")
+    assert html_text.text_of(tree, np.ones(len(tree.tag), bool)) == "One, two."
+
+
 def test_decoding_keeps_nothing_inside_a_dropped_element():
     kept = html_text.decode([-1, 0, 1, 1, 0, 4], np.array([0.0, -9, 3, 3, 2, -1]))
     assert kept.tolist() == [True, False, False, False, True, False]
