@@ -182,19 +182,24 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
 
 def _number_copies(table: DataFrame) -> DataFrame:
-    """Go on counting copies where a key's rows lie in several shards; each shard has two such keys at most."""
-    edges = table.groupBy("shard").agg(F.min("key").alias("low"), F.max("key").alias("high")).orderBy("shard").collect()
-    shared = {b["low"] for a, b in zip(edges, edges[1:], strict=False) if a["high"] == b["low"] and a["high"] is not None}
+    """Go on counting copies where a key's rows lie in several shards; each shard has two such keys at most.
+
+    Null is a key like others and comes before them.
+    """
+    low = F.when(F.count("key") == F.count("*"), F.min("key")).alias("low")
+    edges = table.groupBy("shard").agg(low, F.max("key").alias("high")).orderBy("shard").collect()
+    shared = {b["low"] for a, b in zip(edges, edges[1:], strict=False) if a["high"] == b["low"]}
     if not shared:
         return table
-    spark = table.sparkSession
+    spark, kind = table.sparkSession, table.schema["key"].dataType.simpleString()
     before, seen = [], {}
-    counts = table.join(F.broadcast(spark.createDataFrame([(k,) for k in shared], f"key {table.schema['key'].dataType.simpleString()}")), "key")
-    for r in counts.groupBy("key", "shard").count().orderBy("key", "shard").collect():
+    keys = spark.createDataFrame([(k,) for k in shared], f"_key {kind}")
+    for r in table.join(F.broadcast(keys), F.expr("key <=> _key")).groupBy("key", "shard").count().orderBy("key", "shard").collect():
         before.append((r["key"], r["shard"], seen.get(r["key"], 0)))
         seen[r["key"]] = seen.get(r["key"], 0) + r["count"]
-    before = spark.createDataFrame(before, f"key {table.schema['key'].dataType.simpleString()}, shard int, earlier long")
-    return table.join(F.broadcast(before), ["key", "shard"], "left").withColumn("copy", F.col("copy") + F.coalesce("earlier", F.lit(0))).drop("earlier").select(*table.columns)
+    before = spark.createDataFrame(before, f"_key {kind}, _shard int, earlier long")
+    joined = table.join(F.broadcast(before), F.expr("key <=> _key and shard = _shard"), "left")
+    return joined.withColumn("copy", F.col("copy") + F.coalesce("earlier", F.lit(0))).select(*table.columns)
 
 
 def _with_hashes(table: DataFrame, buckets: int) -> DataFrame:
@@ -230,24 +235,26 @@ def find(store: TokenShards, keys: DataFrame) -> DataFrame:
     """
     index_path = f"{store.path}/index"
 
-    def look_up(rows: pd.DataFrame) -> pd.DataFrame:
-        with files.read(index_path, rows["index_file"].iloc[0]) as file:
+    def look_up(rows: pa.Table) -> pa.Table:  # pandas would round large keys beside a null one
+        with files.read(index_path, rows["index_file"][0].as_py()) as file:
             data = file.read()
         hashed, length = PerfectHash.from_bytes(data)
         records = np.frombuffer(data, RECORD, -1, length)
-        h1, h2 = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("h1", "h2"))
+        h1, h2 = (rows[c].to_numpy().view(np.uint64) for c in ("h1", "h2"))
         at = hashed.slots(h1, h2)
         found = (at >= 0) & (records["fingerprint"][at] == (h2 >> np.uint64(32)).astype(np.uint32))
         hits = records[at[found]]
-        out = rows.loc[found, ["key", "copy"]].reset_index(drop=True)
-        return out.assign(**{c: hits[c].astype(np.int64) for c in ("shard", "offset", "n_tokens")})
+        out = rows.select(["key", "copy"]).filter(pa.array(found))
+        for c, kind in (("shard", np.int32), ("offset", np.int64), ("n_tokens", np.int64)):
+            out = out.append_column(c, pa.array(hits[c].astype(kind)))
+        return out
 
     kind = keys.schema["key"].dataType.simpleString()
     buckets = keys.sparkSession.read.parquet(f"{store.path}/buckets")
     # asked keys of a bucket are split too, so that many questions for one key don't meet in one task
     asked = _with_hashes(keys.select("key", "copy"), store.buckets).join(buckets, "bucket")
     schema = f"key {kind}, copy long, shard int, offset long, n_tokens long"
-    return asked.groupBy("bucket", F.pmod(F.xxhash64("h2"), F.lit(4))).applyInPandas(look_up, schema)
+    return asked.groupBy("bucket", F.pmod(F.xxhash64("h2"), F.lit(4))).applyInArrow(look_up, schema)
 
 
 def read_ids(store: TokenShards, places: DataFrame, ids: bool = False) -> DataFrame:

@@ -83,6 +83,25 @@ def test_token_ids_of_one_key(spark, docs, tmp_path):
     assert [(r["key"], r["ids"]) for r in rows] == [(4, [*token_shards.encoder(file).tokenizer.encode("a").ids, 2])]
 
 
+def test_rows_without_a_key_in_several_shards(spark, tmp_path):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    large = 1 << 60
+    rows = [(None if i % 3 else large + i, f"text {i}") for i in range(3000)] + [(large, f"more {i}") for i in range(900)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    store = token_shards.write_token_shards(docs, str(tmp_path / "shards"), file, 2)
+    places = store.documents(session)
+    assert places.where("key is null").select("shard").distinct().count() > 1
+    found = token_shards.read_ids(store, token_shards.find(store, places)).collect()
+    copies = defaultdict(list)
+    for r in found:
+        copies[r["key"]].append(r["copy"])
+    assert {k: len(c) for k, c in copies.items()} == Counter(k for k, _ in rows)
+    assert all(sorted(c) == list(range(len(c))) for c in copies.values())
+    assert len({r["start"] for r in found}) == len(rows)
+
+
 def test_perfect_hash_has_a_slot_for_each_key():
     h1, h2 = np.random.default_rng(0).integers(0, 1 << 63, (2, 20_000)).astype(np.uint64)
     hashed, _ = PerfectHash.from_bytes(PerfectHash.build(h1, h2).to_bytes())
