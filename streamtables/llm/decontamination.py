@@ -167,7 +167,8 @@ def _indexes(items: DataFrame):
         if not rows:
             return
         yield ItemIndex.build([r["item_id"] for r in rows], [r["question"] for r in rows], [r["answer"] for r in rows])
-        last = rows[-1]["_no"]
+        kinds = items.schema["_no"].dataType
+        last = F.struct(*(F.lit(value).cast(kind.dataType).alias(kind.name) for value, kind in zip(rows[-1]["_no"], kinds, strict=True)))
         if len(rows) < INDEX_ITEMS:
             return
 

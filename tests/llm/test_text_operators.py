@@ -221,7 +221,9 @@ def test_components_of_chains_and_stars(spark):
 # ---------------------------------------------------------------- test items, sources, shards, pages
 
 
-def test_leaked_items_are_found_whole_and_near_misses_are_not(spark, nothing):
+@pytest.mark.parametrize("index_items", [decontamination.INDEX_ITEMS, 7])
+def test_leaked_items_are_found_whole_and_near_misses_are_not(spark, nothing, monkeypatch, index_items):
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", index_items)
     items = [(i, prose(900 + i, 25) + ("\n" + prose(950 + i, 7) if i % 2 else "")) for i in range(40)]
     texts = [prose(i, 400) for i in range(60)]
     leaked = {(i, i % 40) for i in range(0, 60, 4)}
