@@ -17,8 +17,6 @@ from streamtables.sources.tables import table_path
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 WORD = r"[^\x20\x09-\x0D]+"
-#: Ranks of a source are summed in so many blocks, so that no task holds a whole source.
-_BLOCKS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -48,32 +46,36 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return sources.select("source", "source_size", F.least(F.col("cap"), level * F.col("weight")).cast("double").alias("target"))
 
 
-def _random_odds(key: Column, seed: int) -> Column:
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) + F.lit(0.5)) / float(1 << 53)
+def _random_odds(seed: int, *key: Column) -> Column:
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) + F.lit(0.5)) / float(1 << 53)
     return u / (1 - u)
 
 
 def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """For every source how many whole copies it gives and the last rank its sample takes.
 
-    ``sizes`` has source, size and ``odds``, the random odds of each document.  The result is
-    source, source_size, target, copies and ``last_rank`` (null: the sample is empty).
+    ``sizes`` has source, size, ``odds``, the random odds of each document, and ``number``,
+    which is another one for each row and orders those with equal odds.  The result is source,
+    source_size, target, copies, p and ``last_rank``, odds and number of the last document taken
+    (null: the sample is empty).
     """
     targets = staged(source_targets(sizes, weights, most), "mix-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("copies", F.floor(rate + 1e-12)).withColumn("p", F.greatest(rate - F.col("copies"), F.lit(0.0)))
-    rank = (F.col("odds") / (F.col("p") / (1 - F.col("p")))).alias("rank")
-    ranked = _beside(sizes, targets).where("p > 0 and size > 0").select("source", "size", (F.col("p") * F.col("source_size")).alias("wanted"), rank, "odds")
-    # blocks follow the order of the ranks: within a source all documents have the same p
-    ranked = ranked.withColumn("block", F.floor(F.col("odds") / (1 + F.col("odds")) * _BLOCKS))
+    # within a source all documents have the same p, so their odds alone order them
+    order = ["odds", "number"]
+    ranked = _beside(sizes, targets).where("p > 0 and size > 0").select("source", "size", (F.col("p") * F.col("source_size")).alias("wanted"), *order)
+    # even blocks in that order, so that no task holds a whole source or all rows with equal odds
+    parts = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = staged(ranked.repartitionByRange(parts, "source", *order).withColumn("block", F.spark_partition_id()), "mix-ranks")
     blocks = ranked.groupBy("source", "block").agg(F.sum("size").alias("n"))
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("source", "block").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     placed = ranked.withColumn("inside", F.sum("size").over(inside)).join(blocks, F.expr("source <=> _source and block = _block"))
     # a document is in if the middle of its words still lies before the end of the wanted ones
     taken = placed.where(F.col("before") + F.col("inside") - F.col("size") / 2 < F.col("wanted"))
-    last = taken.groupBy(F.col("source").alias("_source")).agg(F.max("rank").alias("last_rank"))
+    last = taken.groupBy(F.col("source").alias("_source")).agg(F.max(F.struct(*order)).alias("last_rank"))
     return staged(targets.join(last, F.expr("source <=> _source"), "left").drop("_source"), "mix-plan")
 
 
@@ -83,24 +85,24 @@ def _beside(docs: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` (with source and odds) with the plan's columns and ``taken_copies``."""
-    rank = F.col("odds") / (F.col("p") / (1 - F.col("p")))
-    more = F.when((F.col("p") > 0) & (rank <= F.col("last_rank")), 1).otherwise(0)
+    """``docs`` (with source, odds and number) with the plan's columns and ``taken_copies``."""
+    more = F.when((F.col("p") > 0) & (F.struct("odds", "number") <= F.col("last_rank")), 1).otherwise(0)
     return _beside(docs, plan).withColumn("taken_copies", (F.col("copies") + more).cast("int"))
 
 
-def _sizes(docs: DataFrame, seed: int) -> DataFrame:
-    """Written once, without the texts: doc_id, source, size and odds."""
-    return staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _random_odds(F.col("doc_id"), seed).alias("odds")), "mix-sizes")
+def _sizes(docs: DataFrame, seed: int, kept: Column) -> DataFrame:
+    """Written once, so that each row keeps its number: ``kept``, source, size, odds and number."""
+    odds = _random_odds(seed, F.col("doc_id"), F.col("text"))
+    return staged(docs.select(kept, "source", word_count(F.col("text")).alias("size"), odds.alias("odds"), F.monotonically_increasing_id().alias("number")), "mix-sizes")
 
 
 def mix_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
     """doc_id, source, size, source_size, target and taken (words with repeats) for every document.
 
-    Texts without a word take no part and have taken 0.  Rows with the same key are in or
-    out together.  The same rows and seed give the same mix.
+    Texts without a word take no part and have taken 0.  The same rows and seed give the same
+    mix; of rows with equal doc_id and text it takes as many, whichever they are.
     """
-    sizes = _sizes(docs, seed)
+    sizes = _sizes(docs, seed, F.col("doc_id"))
     return _copies(sizes, plan_mix(sizes)).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("taken_copies") * F.col("size")).cast("long").alias("taken")
     )
@@ -108,9 +110,9 @@ def mix_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
-    plan = plan_mix(_sizes(docs, seed)).select("source", "copies", "p", "last_rank")
-    own = docs.select(F.struct("*").alias("row"), "source", _random_odds(F.col("doc_id"), seed).alias("odds"))
-    taken = _copies(own, plan).where("taken_copies > 0")
+    rows = _sizes(docs, seed, F.struct("*").alias("row"))
+    plan = plan_mix(rows).select("source", "copies", "p", "last_rank")
+    taken = _copies(rows.select("row", "source", "odds", "number"), plan).where("taken_copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("taken_copies")))).select("row.*")
 
 

@@ -264,6 +264,19 @@ def test_mix_comes_near_its_targets(spark, docs, nothing):
     assert source_mix.mix_documents(nothing).count() == source_mix.mix_sizes(nothing).count() == 0
 
 
+def test_mix_comes_near_its_targets_without_distinct_keys(spark):
+    rows = [(i if i % 2 else None, prose(i, 20), "a") for i in range(600)] + [(7, prose(7, 20), "b")] * 600
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    taken, target = Counter(), {}
+    for r in source_mix.mix_sizes(docs).collect():
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+    assert target == pytest.approx({"a": 24_000 * 5 / 7, "b": 24_000 * 2 / 7})
+    assert all(abs(taken[s] - target[s]) <= 20 for s in target)
+    mixed = source_mix.mix_documents(docs).groupBy("source").count().collect()
+    assert {r["source"]: r["count"] * 20 for r in mixed} == taken
+
+
 def test_shards_are_even_though_a_third_of_the_rows_are_equal(spark, docs, nothing):
     rows = [(i, prose(i, 30) if i % 3 else "the same text again and again " * 5) for i in range(3000)]
     found = histogram_shards.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
