@@ -36,8 +36,8 @@ from streamtables.sources.tables import table_path
 
 #: Keys a bucket of the index holds on average: about 1.5 MB to load for a lookup.
 BUCKET_KEYS = 50_000
-#: Distinct words whose ids an encoder keeps: about 100 MB.
-KEPT_WORDS = 500_000
+#: Distinct words whose ids an encoder keeps: about 160 MB.
+KEPT_WORDS = 800_000
 RECORD = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("offset", "<u8"), ("n_tokens", "<u8")])
 
 
@@ -82,9 +82,10 @@ class Encoder:
         if not self.split:
             return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         parts = [t.split(" ") for t in texts]
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        self._learn(list(set().union(*(p[1:] for p in parts)) - self.words.keys()))
+        met = set().union(*(p[1:] for p in parts))
+        if len(self.words) > KEPT_WORDS:  # the words of one batch are mostly frequent ones
+            self.words = {w: self.words[w] for w in met & self.words.keys()}
+        self._learn(list(met - self.words.keys()))
         firsts = self.tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)
         out = []
         for text, part, first in zip(texts, parts, firsts, strict=True):
