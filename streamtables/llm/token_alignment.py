@@ -22,8 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from streamtables.llm import files
 from streamtables.llm.workers import share
+from streamtables.session import scratch_path
 from streamtables.sinks.staging import staged
 from streamtables.sources.tables import table_path
 
@@ -89,10 +92,9 @@ class PairEncoder:
             yield tuple(np.array(i, np.int32).tobytes() for i in ids) if same else None
 
     def _learn(self, words: set[str]) -> None:
-        if self.kept > KEPT_CHARS:
-            self.kept = 0
-            for known in self.words:
-                known.clear()
+        if self.kept > KEPT_CHARS:  # the words of one batch are mostly frequent ones
+            self.words = tuple({w: known[w] for w in words & known.keys()} for known in self.words)
+            self.kept = sum(map(len, self.words[0]))
         new = [w for w in words - self.words[0].keys() if w and not w[-1].isspace()]
         for word, ids in zip(new, self._plain(new), strict=True):
             if ids is not None:
@@ -260,30 +262,66 @@ def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str, key:
 
 
 def count_links(aligned: DataFrame, size_b: int) -> DataFrame:
-    """pair, ``documents`` that hold it linked, and whether no other partner of its A id has more (``best``)."""
-    pairs = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("documents"))
+    """part, pair, ``documents`` that hold the pair linked, and whether no other partner of its A id has more (``best``).
+
+    ``aligned`` is a written table.  A part is what one task wrote of it; a pair has a row for each
+    part it occurs in, so what is shuffled grows with the parts' vocabularies and not with their links.
+    """
+    part = F.shiftrightunsigned("row", 33).alias("part")
+    held = staged(aligned.select(part, F.explode("pairs").alias("pair")).groupBy("part", "pair").agg(F.count("*").alias("documents")), "links-by-part")
+    pairs = held.groupBy("pair").agg(F.sum("documents").alias("documents"))
     most = F.max("documents").over(Window.partitionBy(F.floor(F.col("pair") / size_b)))
-    return pairs.select("pair", "documents", (F.col("documents") == most).alias("best"))
+    return held.select("part", "pair").join(pairs.select("pair", "documents", (F.col("documents") == most).alias("best")), "pair")
 
 
 def score_documents(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """``aligned`` (a written table) without its lists, with ``n_best`` and ``count_sum``.
 
     These are the number of links to a best partner, and the sum of ``documents`` over all links.
-    The counts of pairs are sent to every executor only if Spark finds them small enough.
+    The counts of each part are written to a file of their own, and the texts of the part are
+    scored with it where they lie.
     """
-    links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), "link.times")
-    sums = links.join(counts, "pair").groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("documents")).alias("count_sum")
-    )
-    return aligned.drop("pairs", "times").join(sums, "row", "left").drop("row").fillna(0, ["n_best", "count_sum"])
+    path = scratch_path(aligned.sparkSession, "link-counts")
+
+    def write(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("pair")
+        name, file = files.create(path, f"part-{rows['part'][0].as_py():08d}")
+        with file:
+            file.write(np.stack([rows[c].to_numpy().astype(np.int64) for c in ("pair", "documents", "best")]).tobytes())
+        return pa.table({"_part": rows["part"][:1], "file": [name]})
+
+    def score(batches):
+        name, known = None, None
+        for batch in batches:
+            names = batch.column("file")
+            sums = [np.zeros(batch.num_rows, np.int64) for _ in range(2)]
+            pairs, times = batch.column("pairs"), batch.column("times")
+            edges = pairs.offsets.to_numpy() - pairs.offsets[0].as_py()
+            pairs, times = pairs.flatten().to_numpy(), times.flatten().to_numpy()
+            for found in names.unique().drop_null().to_pylist():
+                if found != name:
+                    with files.read(path, found) as file:
+                        name, known = found, np.frombuffer(file.read(), np.int64).reshape(3, -1)
+                rows = np.flatnonzero(np.asarray(names.to_pylist(), object) == found)
+                first, last = edges[rows[0]], edges[rows[-1] + 1]
+                at = np.minimum(np.searchsorted(known[0], pairs[first:last]), known.shape[1] - 1)
+                for total, values in zip(sums, (known[2], known[1]), strict=True):
+                    passed = np.concatenate([[0], np.cumsum(values[at] * times[first:last])])
+                    total[rows] = passed[edges[rows + 1] - first] - passed[edges[rows] - first]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, sums)], [*kept, "n_best", "count_sum"])
+
+    written = staged(counts.groupBy("part").applyInArrow(write, "_part long, file string"), "link-count-files")
+    kept = [c for c in aligned.columns if c not in ("row", "pairs", "times")]
+    schema = StructType([*aligned.select(*kept).schema, StructField("n_best", LongType()), StructField("count_sum", LongType())])
+    joined = aligned.join(written, F.shiftrightunsigned("row", 33) == F.col("_part"), "left")
+    return joined.select(*kept, "pairs", "times", "file").mapInArrow(score, schema)
 
 
 def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of every document under two public tokenizers match, with files of ``TOKENIZER_DIR``."""
     folder = os.environ["TOKENIZER_DIR"]
-    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    tokenizers = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
     docs = spark.read.parquet(table_path(base_dir, "documents"))
-    aligned = staged(align_documents(docs, *files, digest=True), "alignments")
-    counts = staged(count_links(aligned, len(sentence_pieces(files[1]).tokens)), "link-counts")
+    aligned = staged(align_documents(docs, *tokenizers, digest=True), "alignments")
+    counts = count_links(aligned, len(sentence_pieces(tokenizers[1]).tokens))
     return score_documents(aligned, counts).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
