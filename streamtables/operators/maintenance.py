@@ -6,7 +6,7 @@ per-record result of each rule, as Spark aggregates and windows over the stored
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtables.functions import byte_len
@@ -37,6 +37,13 @@ def dedupe_copies(log: DataFrame) -> DataFrame:
     return log.groupBy(*group).agg(F.min("offset").alias("offset")).select(*ENVELOPE_COLUMNS)
 
 
+def record_digest() -> Column:
+    """One text for all copies of a log record, from its key, value and headers; null differs from empty."""
+    parts = [F.coalesce(F.hex(c), F.lit("-")) for c in ("key", "value")]
+    headers = F.to_json(F.transform("headers", lambda h: F.array(h["key"], F.hex(h["value"]))))
+    return F.sha2(F.concat_ws("|", *parts, F.coalesce(headers, F.lit("-"))), 256)
+
+
 def retain_by_time(log: DataFrame, retention_ms: int, as_of_us: int) -> DataFrame:
     """Records with ``timestamp >= as_of - retention`` (inclusive).
 

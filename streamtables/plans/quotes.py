@@ -20,9 +20,8 @@ from streamtables.operators.joins import asof_join, validity_ranges
 from streamtables.operators.ordered import prior_max
 from streamtables.operators.tables import latest_per_key
 from streamtables.schemas import QUOTE_COLUMNS
-from streamtables.sinks.snapshots import VersionedTable, derived_table
 from streamtables.sinks.staging import staged
-from streamtables.sources.tables import load, table_path
+from streamtables.sources.tables import load
 
 HOUR_MS = 3_600_000
 
@@ -170,11 +169,15 @@ def quote_hourly_aggregates(
 
 
 def quote_stats_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per product: quotes in the read model, exact total and average premium after tax."""
-    rm = listed(quote_read_model(spark, base_dir))
-    premium = F.coalesce(money(F.col("finalPremium")), F.lit(0))
+    """Per product: quotes in the read model, total and average premium after tax."""
+    return build_product_stats(quote_read_model(spark, base_dir))
+
+
+def build_product_stats(read_model: DataFrame) -> DataFrame:
+    """Number, total and average premium of the listed quotes, each premium rounded to 4 places first."""
+    premium = F.coalesce(F.col("finalPremium").try_cast("decimal(18,4)"), F.lit(0))
     return (
-        rm.groupBy("productCode")
+        listed(read_model).groupBy("productCode")
         .agg(F.count(F.lit(1)).alias("quotes"), F.sum(premium).alias("_total"))
         .select(
             "productCode",
@@ -214,21 +217,6 @@ def quote_count_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return rm.groupBy("productCode").agg(F.count(F.lit(1)).alias("quote_count"))
 
 
-def published_read_model(spark: SparkSession, base_dir: str) -> VersionedTable:
-    """The read model as a table by quote id, which lookups and listings read."""
-    logs = [table_path(base_dir, name) for name in ("quote_log", "pricing_log")]
-
-    def build(table: VersionedTable) -> int:
-        return table.upsert(quote_read_model(spark, base_dir), ["_ts"], 0)
-
-    return derived_table(spark, "quote-read-model", logs, build, key=["quoteId"])
-
-
-def _read_model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = published_read_model(spark, base_dir).read()
-    return quote_read_model(spark, base_dir) if rows is None else rows  # None: no quote yet
-
-
 def smallest_quote_id(read_model: DataFrame) -> str | None:
     """The smallest quote id of a read model in binary string order (a single value)."""
     row = read_model.agg(F.min("quoteId").alias("m")).first()
@@ -237,25 +225,26 @@ def smallest_quote_id(read_model: DataFrame) -> str | None:
 
 def quote_by_id(spark: SparkSession, base_dir: str, quote_id: str | None = None) -> DataFrame:
     """Zero or one read-model row with exactly this id (the ``Q-`` rule does not apply)."""
+    model = quote_read_model(spark, base_dir)
     if quote_id is None:
-        quote_id = smallest_quote_id(_read_model_rows(spark, base_dir))
-    found = published_read_model(spark, base_dir).lookup(F.lit(quote_id).cast("string"))
-    return quote_read_model(spark, base_dir).where(F.lit(False)) if found is None else found
+        model = staged(model, "read-model")
+        quote_id = smallest_quote_id(model)
+    return model.where(F.col("quoteId") == F.lit(quote_id))
 
 
 def list_quotes(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
     """Up to ``limit`` listed quotes in id order (a top-k, not a full sort)."""
-    return listed(_read_model_rows(spark, base_dir)).orderBy("quoteId").limit(limit)
+    return listed(quote_read_model(spark, base_dir)).orderBy("quoteId").limit(limit)
 
 
 def quotes_by_customer(spark: SparkSession, base_dir: str, customer_id: str = "C000000000") -> DataFrame:
     """Listed quotes whose latest enriched version belongs to ``customer_id``."""
-    return listed(_read_model_rows(spark, base_dir)).where(F.col("customerId") == F.lit(customer_id))
+    return listed(quote_read_model(spark, base_dir)).where(F.col("customerId") == F.lit(customer_id))
 
 
 def quotes_by_product(spark: SparkSession, base_dir: str, product_code: str = "HEALTH") -> DataFrame:
     """Listed quotes of one product code (exact text)."""
-    return listed(_read_model_rows(spark, base_dir)).where(F.col("productCode") == F.lit(product_code))
+    return listed(quote_read_model(spark, base_dir)).where(F.col("productCode") == F.lit(product_code))
 
 
 def active_events(decoded: DataFrame, enriched: DataFrame) -> DataFrame:

@@ -66,6 +66,38 @@ def insert_into(sink: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame
     return sink.unionByName(new_rows(batch.select(*sink.columns), sink, key))
 
 
+# ---------------------------------------------------------------- comparing tables
+
+
+def range_checksums(rows: DataFrame, key: str, columns: list[str], width: int) -> DataFrame:
+    """``_range`` of ``width`` keys with its number of rows and two checksums that no order changes."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns])
+    content = F.xxhash64(F.col(key), nulls, *columns)
+    return rows.groupBy(F.floor(F.col(key) / width).alias("_range")).agg(
+        F.count("*").alias("_rows"), F.bit_xor(content).alias("_xor"), F.sum(content.cast("decimal(38,0)")).alias("_sum")
+    )
+
+
+def table_differences(source: DataFrame, replica: DataFrame, columns: list[str], key: str = "id", width: int = 1000) -> DataFrame:
+    """Keys on which two tables disagree: missing from the replica, extra in it, or different, with the unequal columns.
+
+    Null equals null.  Ranges of keys are compared by checksum first, so only the rows of unequal
+    ranges are joined: the cost of comparing grows with the differences.
+    """
+    source, replica = source.select(key, *columns), replica.select(key, *columns)
+    sums = [range_checksums(rows, key, columns, width) for rows in (source, replica)]
+    same = sums[0].join(sums[1], ["_range", "_rows", "_xor", "_sum"], "left_semi").select("_range")
+    unequal = sums[0].select("_range").union(sums[1].select("_range")).distinct().join(same, "_range", "left_anti")
+    inside = lambda rows: rows.withColumn("_range", F.floor(F.col(key) / width)).join(unequal, "_range", "left_semi").drop("_range")
+    joined = inside(source).alias("s").join(inside(replica).alias("r"), F.col(f"s.{key}") == F.col(f"r.{key}"), "full")
+    missing, extra = F.col(f"r.{key}").isNull(), F.col(f"s.{key}").isNull()
+    unlike = [F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")), F.lit(c)) for c in sorted(columns)]
+    differing = F.when(missing | extra, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*unlike)))
+    status = F.when(missing, "missing").when(extra, "extra").otherwise("different")
+    found = joined.select(F.coalesce(f"s.{key}", f"r.{key}").alias(key), status.alias("status"), differing.alias("differing"))
+    return found.where((F.col("status") != "different") | (F.size("differing") > 0))
+
+
 def run_incremental_copy(
     spark: SparkSession,
     read_source,
@@ -264,6 +296,14 @@ def jdbc_incremental_copy(spark: SparkSession, base_dir: str, last_id: int = 0)
     return new_rows(rows_after_id(source, last_id), sink)
 
 
+def replication_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a poll by id leaves wrong in the replica: rows missing, extra or different after it."""
+    source, sink = load(spark, base_dir, "source_rows"), load(spark, base_dir, "sink_rows")
+    last_id = sink.agg(F.max("id")).first()[0] or 0
+    replica = insert_into(sink.select(*SINK_COLUMNS), rows_after_id(source, last_id))
+    return table_differences(source, replica, ["message", "created_at"])
+
+
 def jdbc_timestamp_poll(spark: SparkSession, base_dir: str, last_ts=None) -> DataFrame:
     """Source rows modified after ``last_ts`` (all rows on the first poll)."""
     return rows_after_time(load(spark, base_dir, "source_rows"), last_ts)
@@ -330,3 +370,15 @@ SCHEMA_ENVELOPE_DECODE_SQL = """
 SELECT id, message, date_trunc('millisecond', created_at) AS created_at,
        date_trunc('millisecond', updated_at) AS updated_at
 FROM source_rows"""
+
+REPLICATION_AUDIT_SQL = """
+WITH last AS (SELECT coalesce(max(id), 0) AS last_id FROM sink_rows),
+replica AS (SELECT id, message, created_at FROM sink_rows
+            UNION ALL SELECT id, message, created_at FROM source_rows, last WHERE id > last_id)
+SELECT coalesce(s.id, r.id) AS id,
+       CASE WHEN r.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra' ELSE 'different' END AS status,
+       CASE WHEN r.id IS NULL OR s.id IS NULL THEN []::VARCHAR[] ELSE list_filter(
+           [CASE WHEN s.created_at IS DISTINCT FROM r.created_at THEN 'created_at' END,
+            CASE WHEN s.message IS DISTINCT FROM r.message THEN 'message' END], lambda x: x IS NOT NULL) END AS differing
+FROM source_rows s FULL JOIN replica r ON s.id = r.id
+WHERE r.id IS NULL OR s.id IS NULL OR s.created_at IS DISTINCT FROM r.created_at OR s.message IS DISTINCT FROM r.message"""

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtables.operators import maintenance as M
 from streamtables.plans import activity as A
-from streamtables.sinks.snapshots import VersionedTable, derived_table
-from streamtables.sources.tables import table_path
-
-
-def published_user_totals(spark: SparkSession, base_dir: str) -> VersionedTable:
-    """The per-user spending table, built anew once the activity log has changed."""
-    log = table_path(base_dir, "activity_log")
-    return derived_table(spark, "user-totals", [log], lambda table: table.publish(A.user_total_spent(spark, base_dir), 0))
+from streamtables.sinks.snapshots import VersionedTable
 
 
 def pull(table: VersionedTable, order_by: list[Column]) -> DataFrame:
@@ -26,9 +19,9 @@ def pull(table: VersionedTable, order_by: list[Column]) -> DataFrame:
 
 
 def table_snapshot(spark: SparkSession, base_dir: str, order_by: list[Column] | None = None) -> DataFrame:
-    """The latest snapshot of the spending table, in order."""
+    """The current contents of the spending table, in order."""
     order_by = order_by or [F.col("total_spent").desc(), F.col("user_id").asc()]
-    return pull(published_user_totals(spark, base_dir), order_by)
+    return A.user_total_spent(spark, base_dir).orderBy(*order_by)
 
 
 def compact_in_place(table: VersionedTable) -> int:

@@ -16,16 +16,13 @@ only the buckets a batch touches (see ``upsert``).
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.operators.tables import latest_per_key
-from streamtables.session import checkpoint_root
 
 MANIFEST = "_manifest-"
 BUCKET = "snapshot_bucket"
@@ -123,21 +120,6 @@ class VersionedTable:
         df = self.spark.read.parquet(*st["paths"])
         return df.drop(BUCKET) if BUCKET in df.columns else df
 
-    def lookup(self, *key) -> DataFrame | None:
-        """The rows of one key, given as values or columns of the key's types: opens its bucket alone."""
-        st = self.state()
-        if st is None or not st["paths"]:
-            return None
-        buckets = st.get("bucket_count", self.buckets)
-        number = self.spark.sql("SELECT 1").select(_bucket([F.lit(k) for k in key], buckets)).first()[0]
-        path = st["buckets"].get(str(number))
-        if path is None:
-            return self.read().where(F.lit(False))
-        rows = self.spark.read.parquet(path)
-        for name, value in zip(self.key, key):
-            rows = rows.where(F.col(name) == F.lit(value))
-        return rows
-
     # -- write
     def publish(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next version and publish its manifest."""
@@ -216,32 +198,3 @@ class VersionedTable:
             }),
         )
         return version
-
-
-def derived_table(
-    spark: SparkSession,
-    name: str,
-    sources: list[str],
-    build: Callable[[VersionedTable], int],
-    key: list[str] | None = None,
-) -> VersionedTable:
-    """The shared table ``name`` that ``build`` writes from the files under ``sources``.
-
-    It is built by the first call and by the first one after a file was added, removed or
-    rewritten, so a reader never gets results of older input.
-    """
-    files = []
-    for source in sources:
-        fs, path, _ = _fs(spark, source)
-        found = fs.listFiles(path, True)
-        while found.hasNext():
-            file = found.next()
-            files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    state = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
-    table = VersionedTable(spark, f"{checkpoint_root(spark)}/{name}-{state}", key)
-    if table.version() < 0:
-        try:
-            build(table)
-        except FileExistsError:
-            pass  # another job has just published the same rows
-    return table

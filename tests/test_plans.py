@@ -71,14 +71,6 @@ def test_jobs_that_read_a_stream_twice_decode_it_once(spark, base_dir, job):
     assert "parseJson" not in p and "_log.parquet" not in p
 
 
-def test_lookups_and_listings_read_the_published_model(spark, base_dir):
-    Q.published_read_model(spark, base_dir)
-    one = Q.quote_by_id(spark, base_dir)
-    assert len({f.rsplit("/", 1)[0] for f in one.inputFiles()}) == 1
-    for rows in (one, Q.list_quotes(spark, base_dir), Q.quotes_by_customer(spark, base_dir), Q.quotes_by_product(spark, base_dir)):
-        assert "parseJson" not in plan(rows) and "_log.parquet" not in plan(rows)
-
-
 def test_each_record_is_parsed_once(spark, base_dir):
     p = plan(Q.dead_letter_route(spark, base_dir))
     assert p.count("parseJson") == 1

@@ -11,7 +11,7 @@ from streamtables.plans import replication as R
 from streamtables.plans import snapshots as S
 from streamtables.plans import transforms as X
 from streamtables.sinks.marks import MarkStore
-from streamtables.sinks.snapshots import VersionedTable, derived_table
+from streamtables.sinks.snapshots import VersionedTable
 from streamtables.sources import jdbc
 
 
@@ -149,32 +149,14 @@ def test_changes_published_once(spark, base_dir, tmp_path):
     assert table.version() == 1 and same(table.read(), R.cdc_apply(spark, base_dir))
 
 
-def test_lookup_finds_a_key_and_the_bucket_count_stays(spark, tmp_path):
+def test_the_bucket_count_stays(spark, tmp_path):
     rows = spark.createDataFrame([(i, f"n{i}") for i in range(50)], "k int, name string").withColumn("v", F.lit(0))
     VersionedTable(spark, str(tmp_path / "t"), key=["k"], buckets=5).upsert(rows, ["v"], 0)
     # opened with another number of buckets
     table = VersionedTable(spark, str(tmp_path / "t"), key=["k"], buckets=64)
     table.upsert(rows.where("k = 7").withColumn("name", F.lit("new")).withColumn("v", F.lit(1)), ["v"], 1)
     assert table.read().count() == 50
-    assert [r["name"] for r in table.lookup(7).collect()] == ["new"]
-    assert [r["name"] for r in table.lookup(8).collect()] == ["n8"]
-    assert table.lookup(1000).collect() == []
-
-
-def test_derived_table_follows_its_source(spark, tmp_path):
-    source, built = str(tmp_path / "source"), []
-
-    def build(table):
-        built.append(1)
-        return table.publish(spark.read.parquet(source).groupBy().count(), 0)
-
-    def rows():
-        return derived_table(spark, "row-count", [source], build).read().first()[0]
-
-    spark.range(3).write.parquet(source)
-    assert (rows(), rows(), len(built)) == (3, 3, 1)
-    spark.range(2).write.mode("append").parquet(source)
-    assert (rows(), len(built)) == (5, 2)
+    assert [r["name"] for r in table.read().where("k in (7, 8)").orderBy("k").collect()] == ["new", "n8"]
 
 
 def test_several_tasks_write_one_partition_in_order(spark, base_dir, tmp_path):
