@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from streamtables import session
 from streamtables.operators.maintenance import dedupe_copies
 from streamtables.plans import activity as A
 from streamtables.plans import logs as LG
@@ -37,13 +38,9 @@ def test_live_query_matches_sql(spark, duck, base_dir, name):
     assert_same(getattr(R, name)(spark, base_dir), duck, CASES[name])
 
 
-def test_the_checkpoint_folder_may_be_a_uri(spark, duck, base_dir, tmp_path):
-    before = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", f"file://{tmp_path}")
-    try:
-        assert_same(R.live_user_totals(spark, base_dir), duck, A.USER_TOTAL_SPENT_SQL)
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
+def test_the_checkpoint_folder_may_be_a_uri(spark, duck, base_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: f"file://{tmp_path}")
+    assert_same(R.live_user_totals(spark, base_dir), duck, A.USER_TOTAL_SPENT_SQL)
     assert list(tmp_path.glob("replay-*/source/*.parquet"))
 
 
