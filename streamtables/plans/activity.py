@@ -16,6 +16,7 @@ from streamtables.functions.time import ts_to_ms, utc_text
 from streamtables.operators import decode as D
 from streamtables.operators.joins import asof_join, interval_join, lookup_join, validity_ranges
 from streamtables.operators.ordered import prior_max
+from streamtables.operators.percentiles import exact_percentiles
 from streamtables.operators.tables import latest_non_null_per_key, latest_per_key
 from streamtables.operators.windows import DAY_MS, hopping_starts, not_late, running_totals, sessions, tumbling
 from streamtables.sinks.staging import staged
@@ -380,6 +381,19 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * 60_000)
     return s.select("user_id", "session_start", "session_end", "event_count", "purchase_count")
 
 
+def session_lengths(spark: SparkSession, base_dir: str, gap_ms: int = 30 * 60_000) -> DataFrame:
+    """How long sessions last and how many events they have, for each UTC day on which they start."""
+    found = user_sessions(spark, base_dir, gap_ms)
+    day = F.col("session_start") - F.pmod("session_start", F.lit(DAY_MS))
+    length = F.col("session_end") - F.lit(gap_ms) - F.col("session_start")
+    found = staged(found.select(day.alias("day_start"), length.alias("length"), F.col("event_count").alias("events")), "session-lengths")
+    totals = found.groupBy("day_start").agg(
+        F.count("*").alias("sessions"), *[f(m).alias(f"{f.__name__}_{m}") for m in ("length", "events") for f in (F.avg, F.max)]
+    )
+    columns = [f"{p}_{m}" for m in ("length", "events") for p in ("avg", "p50", "p95", "p99", "max")]
+    return totals.join(exact_percentiles(found, "day_start", ["length", "events"], [50, 95, 99]), "day_start").select("day_start", "sessions", *columns)
+
+
 def purchases_with_stats(spark: SparkSession, base_dir: str, mode: str = "running") -> DataFrame:
     """Each purchase with the user's spending statistics up to it (``mode``: running, prior or final)."""
     return build_purchase_stats(_stored_purchases(spark, base_dir), mode).select(
@@ -680,6 +694,14 @@ s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY event_time
 SELECT user_id, min(event_time) AS session_start, max(event_time) + 1800000 AS session_end,
        count(*) AS event_count, CAST(sum(CASE WHEN event_type = 'PURCHASE' THEN 1 ELSE 0 END) AS BIGINT) AS purchase_count
 FROM s GROUP BY user_id, sid"""
+SESSION_LENGTHS_SQL = f"""WITH user_sessions AS ({USER_SESSIONS_SQL}),
+s AS (SELECT session_start - (session_start % 86400000) AS day_start,
+             list_sort(list(session_end - 1800000 - session_start)) AS l, list_sort(list(event_count)) AS e, count(*) AS n
+      FROM user_sessions GROUP BY 1)
+SELECT day_start, n AS sessions,
+       list_avg(l) AS avg_length, l[(50*n+99)//100] AS p50_length, l[(95*n+99)//100] AS p95_length, l[(99*n+99)//100] AS p99_length, l[n] AS max_length,
+       list_avg(e) AS avg_events, e[(50*n+99)//100] AS p50_events, e[(95*n+99)//100] AS p95_events, e[(99*n+99)//100] AS p99_events, e[n] AS max_events
+FROM s"""
 PURCHASES_WITH_STATS_SQL = f"""WITH {_DECODED}, {_STATS}
 SELECT user_id, amount, country, event_time, user_total_spent, user_avg_spent, user_purchase_count,
        _partition, _offset FROM stats"""

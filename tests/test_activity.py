@@ -10,7 +10,7 @@ NAMES = [
     "purchases_hopping", "user_purchases_per_minute", "user_sessions", "purchases_with_stats",
     "above_average_purchases", "aggregate_changelog", "purchase_count_by_key", "total_by_country",
     "profile_table", "latest_by_offset", "enriched_purchases", "gold_purchases",
-    "global_lookup_join", "stream_stream_join",
+    "global_lookup_join", "stream_stream_join", "session_lengths",
 ]
 
 

@@ -23,6 +23,7 @@ CASES = {
     "live_purchase_windows": A.DAILY_PURCHASE_WINDOWS_SQL,
     "derived_stream": A.PURCHASES_SQL,
     "quote_stream_resume": Q.QUOTE_READ_MODEL_SQL,
+    "quote_job_outputs": R.QUOTE_JOB_OUTPUTS_SQL,
     "live_enriched_purchases": A.ENRICHED_PURCHASES_SQL,
     "live_activity_tables": AT.LIVE_ACTIVITY_TABLES_SQL,
     "live_purchase_feed": PF.LIVE_PURCHASE_FEED_SQL,
