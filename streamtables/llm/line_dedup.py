@@ -13,8 +13,9 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from streamtables.llm import text as T
 from streamtables.llm.workers import share
@@ -26,15 +27,9 @@ LEAST_LENGTH = 10
 FILTER_BITS = 1 << 27
 _PARTS = 64
 _PROBES = 4
-_UPPER, _LOWER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LARGEST = (1 << 63) - 1
 
 
-def line_key(line: Column) -> Column:
-    """What two lines must share to be the same: no white space around, ASCII letters in lower case."""
-    return F.translate(F.btrim(line, F.lit(T.SPACES.decode())), _UPPER, _LOWER_CASE)
-
-
 def _keys(text: str | None) -> set[bytes]:
     """Keys of a text's lines that are long enough to count."""
     keys = {line.strip(T.SPACES) for line in (text or "").encode().lower().split(b"\n")}
@@ -117,14 +112,32 @@ def dedup_lines(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     stay.  A null text is one empty line.  Rows with the same doc_id count as one document, those
     without as one that comes last.  Columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    drops = repeated_lines(docs.select("doc_id", "text"), bits).select(F.col("doc_id").alias("_id"), F.col("drop").alias("_drop"))
-    joined = docs.join(drops, F.coalesce("doc_id", F.lit(_LARGEST)) == F.col("_id"), "left")
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept = F.filter(lines, lambda line: ~F.array_contains("_drop", line_key(line)))
-    joined = joined.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept)).withColumn("n_lines", F.size(lines).cast("long"))
-    dropped = F.when(F.col("_kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("_kept")).cast("long")
-    text = F.when(F.col("_kept").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join("_kept", "\n"))
-    return joined.withColumn("n_dropped", dropped).withColumn("text", text).drop("_id", "_drop", "_kept")
+    drops = repeated_lines(docs.select("doc_id", "text"), bits).select(F.col("doc_id").alias("id"), "drop")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(_LARGEST)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    joined = rows.join(drops, "id", "left").withColumn("rest", _without(F.when(F.col("drop").isNotNull(), F.col("text")), F.col("drop")))
+    lines = lambda text: (F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1).cast("long")
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return joined.select(
+        *[F.coalesce("rest.text", "text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns],
+        lines(F.col("text")).alias("n_lines"), F.coalesce("rest.dropped", F.lit(0)).cast("long").alias("n_dropped"),
+    )
+
+
+@F.arrow_udf(StructType([StructField("text", StringType()), StructField("dropped", LongType())]))
+def _without(texts: pa.Array, drops: pa.Array) -> pa.Array:
+    """Each text without the lines whose keys are to be dropped; null stays null."""
+    rest, dropped = [], []
+    for text, drop in zip(texts.to_pylist(), drops.to_pylist(), strict=True):
+        if text is None:
+            rest.append(None)
+            dropped.append(None)
+            continue
+        gone = {k.encode() for k in drop}
+        lines = text.encode().split(b"\n")
+        kept = [line for line in lines if line.strip(T.SPACES).lower() not in gone]
+        rest.append(b"\n".join(kept).decode())
+        dropped.append(len(lines) - len(kept))
+    return pa.StructArray.from_arrays([pa.array(rest, pa.string()), pa.array(dropped, pa.int64())], ["text", "dropped"])
 
 
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
