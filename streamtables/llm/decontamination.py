@@ -30,13 +30,14 @@ BLOCK_ITEMS = 16
 #: Items of one index, which is broadcast; more items are searched index by index.
 INDEX_ITEMS = 20_000
 
-#: Words are runs of letters and digits; marks around them don't matter.
+#: Words are runs of letters and digits; marks around them don't matter, whatever their alphabet.
+_MARKS = r"[\p{P}\p{S}]+"
 _CLASSES = np.where(T.WORDS_AND_MARKS == T.WORD, T.WORD, T.SPACE).astype(np.uint8)
 
 
 def _hashed(texts: pa.Array):
     """The first row, word hashes and bounds of every slice of the texts in lower case."""
-    for part in T.slices(pc.utf8_lower(texts)):
+    for part in T.slices(pc.replace_substring_regex(pc.utf8_lower(texts), _MARKS, " ")):
         yield part.first, *T.tokens(part, _CLASSES)
 
 
