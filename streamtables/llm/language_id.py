@@ -121,14 +121,15 @@ class LanguageModel:
 
 
 def sample_texts(docs: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id") -> tuple[list[str], list[str]]:
-    """About ``TEXTS_PER_LANGUAGE`` whole texts of every language, picked by the hash of their key."""
+    """About ``TEXTS_PER_LANGUAGE`` whole texts of every language, picked by the hash of key and text, and never twice as many."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     share_of = {r[0]: TEXTS_PER_LANGUAGE / r[1] for r in known.groupBy(lang).count().collect()}
     if not share_of:
         return [], []
-    place = F.shiftrightunsigned(F.xxhash64(F.col(key)), 11) / float(1 << 53)
+    place = F.shiftrightunsigned(F.xxhash64(F.col(key), F.col(text)), 11) / float(1 << 53)
     rates = F.create_map(*[F.lit(v) for kv in share_of.items() for v in kv])
-    rows = known.where(place < rates[F.col(lang)]).select(text, lang).orderBy(F.xxhash64(F.col(key)), text).collect()
+    rows = known.where(place < rates[F.col(lang)]).select(text, lang).orderBy(F.xxhash64(F.col(key), F.col(text)), text)
+    rows = rows.limit(2 * TEXTS_PER_LANGUAGE * len(share_of)).collect()
     return [r[0] for r in rows], [r[1] for r in rows]
 
 
