@@ -103,12 +103,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id",
     pieces = spark.createDataFrame(offsets, "_piece int, shard int, _before long")
 
     named = docs.drop("size", "shard", "slot")
-    keyed = named.select("*", size.alias("size"), *(c.alias(f"_{n}") for c, n in zip(_key(F.col(text), F.col(key)), ("k1", "k2"), strict=True)))
+    keyed = named.select(F.struct("*").alias("row"), size.alias("size"), *(c.alias(f"_{n}") for c, n in zip(_key(F.col(text), F.col(key)), ("k1", "k2"), strict=True)))
     passed = F.filter("_edges", lambda e: (e["a"] < F.col("_k1")) | ((e["a"] == F.col("_k1")) & (e["b"] <= F.col("_k2"))))
     placed = keyed.withColumn("_range", F.shiftright("_k1", _BITS - _TOP)).join(F.broadcast(ranges), "_range").withColumn("_piece", F.col("_first") + F.size(passed))
     order = Window.partitionBy("_piece").orderBy("_k1", "_k2")
     numbered = placed.withColumn("_row", F.row_number().over(order)).join(F.broadcast(pieces), "_piece")
-    return numbered.select(*named.columns, "size", "shard", (F.col("_before") + F.col("_row") - 1).cast("long").alias("slot"))
+    return numbered.select("row.*", "size", "shard", (F.col("_before") + F.col("_row") - 1).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
