@@ -6,6 +6,7 @@ import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtables.llm.decontamination import drop_leaks, questions
 from streamtables.llm.importance_resampling import resample
@@ -18,7 +19,8 @@ from streamtables.sources.tables import table_path
 
 def select_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that read like those labelled good."""
-    return resample(docs, spark.read.parquet(table_path(base_dir, "labels"))).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return resample(rows, spark.read.parquet(table_path(base_dir, "labels"))).select("row.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
