@@ -1,6 +1,7 @@
 import pytest
 
 from streamtables.plans import quotes as Q
+from streamtables.plans.quote_job import stage_counts
 from support import assert_same
 
 CASES = {
@@ -26,3 +27,10 @@ CASES = {
 def test_quote_query_matches_sql(spark, duck, base_dir, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, base_dir), duck, sql)
+
+
+def test_stage_counts_are_those_of_the_batch_queries(spark, base_dir):
+    found = {r["stage"]: r["records"] for r in stage_counts(spark, base_dir).collect()}
+    queries = {"quarantined": Q.dead_letter_route, "decoded": Q.quote_ingest, "validated": Q.validated_quotes, "enriched": Q.enriched_quotes}
+    assert {stage: found[stage] for stage in queries} == {stage: query(spark, base_dir).count() for stage, query in queries.items()}
+    assert found["aggregated"] == Q.quote_hourly_aggregates(spark, base_dir).agg({"count": "sum"}).first()[0]
