@@ -17,7 +17,10 @@ reads one range of one shard, however many documents there are.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -38,65 +41,89 @@ from streamtables.sources.tables import table_path
 BUCKET_KEYS = 50_000
 #: Distinct words whose ids an encoder keeps: about 160 MB.
 KEPT_WORDS = 800_000
+#: What a byte-level split keeps whole: letters, digits, marks but the apostrophe, and a line end before other text.
+RUNS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ϵЀ-ҁҊ-ԯ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+|\n(?!\s)")
+#: Byte-level vocabularies write bytes that aren't printable in Latin-1 as the characters from 256 on, in turn.
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 RECORD = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("offset", "<u8"), ("n_tokens", "<u8")])
 
 
+class _Words(dict):
+    """Ids of words by word; ``encode`` gives those of a word that isn't there yet."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class Encoder:
     """Ids of whole texts as bytes, equal to the tokenizer's own, with the ids of frequent words kept.
 
     Byte-level vocabularies split a text before every space between two characters that
-    aren't white space, so the parts between such spaces can be encoded apart.  Texts with
-    other white space beside a space, or with an added token, are encoded whole.
+    aren't white space, so the parts between such spaces can be encoded apart.  Words of
+    ``RUNS`` alone are cut into these here and go straight to the merges; all others go
+    through the tokenizer.  Texts with other white space beside a space, or with an added
+    token, are encoded whole, and so are all texts if the tokenizer isn't plainly byte-level.
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        size = self.tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.after_space = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        # the short cut holds for byte-level splitting with nothing before or after it
-        self.split = bool(self.after_space.any()) and self._plain("a b") == self._plain("a") + self._plain(" b")
-        self.words: dict[str, bytes] = {}
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added = re.compile("|".join(added) or r"(?!)").search
+        cut = self.tokenizer.pre_tokenizer
+        self.split = isinstance(cut, pre_tokenizers.ByteLevel) and cut.use_regex and not cut.add_prefix_space and self.tokenizer.normalizer is None
+        self.merge = self.tokenizer.model.tokenize
+        self.words, self.runs = _Words(self._word), _Words(self._run)
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        words = [w for w in words if w and not w[0].isspace() and not w[-1].isspace() and not any(a in w for a in self.added)]
-        width = self.dtype.itemsize
-        for i in range(0, len(words), 2000):
-            some = words[i : i + 2000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
-            starts = np.flatnonzero(self.after_space[ids])
-            if len(starts) != len(some):  # a vocabulary that splits otherwise
-                self.words.update((w, self._plain(" " + w)) for w in some)
-                continue
-            at, data = (starts * width).tolist(), ids.tobytes()
-            self.words.update(zip(some, map(data.__getitem__, map(slice, at, [*at[1:], len(data)])), strict=True))
+    def _run(self, run: str) -> bytes:
+        """Ids of a run, with the space before it if it has one."""
+        if run.isascii():
+            name = run.replace(" ", "Ġ").replace("\n", "Ċ")
+        else:
+            name = run.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = [t.id for t in self.merge(name)]
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+
+    def _cut(self, word: str) -> list[str]:
+        """The runs of a word; none if it has anything else.  A KeyError if its ids depend on the text around it."""
+        if not word or word != word.strip() or self.has_added(word):
+            raise KeyError(word)
+        runs = RUNS.findall(word)
+        return runs if len("".join(runs)) == len(word) else []
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word after a space."""
+        runs = self._cut(word)
+        if len(runs) == 1:
+            return self._run(" " + word)
+        return self.words[runs[0]] + b"".join(map(self.runs.__getitem__, runs[1:])) if runs else self._plain(" " + word)
+
+    def _text(self, text: str, words: list[str]) -> bytes:
+        try:
+            first = b"".join(map(self.runs.__getitem__, self._cut(words[0]))) or self._plain(words[0])
+            return first + b"".join(map(self.words.__getitem__, words[1:]))
+        except KeyError:
+            return self._plain(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.split:
             return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         parts = [t.split(" ") for t in texts]
-        met = set().union(*(p[1:] for p in parts))
-        if len(self.words) > KEPT_WORDS:  # the words of one batch are mostly frequent ones
-            self.words = {w: self.words[w] for w in met & self.words.keys()}
-        self._learn(list(met - self.words.keys()))
-        firsts = self.tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)
-        out = []
-        for text, part, first in zip(texts, parts, firsts, strict=True):
-            if part[0][-1:].isspace() or not part[0] and text:
-                out.append(self._plain(text))
-                continue
-            try:
-                out.append(b"".join([np.array(first.ids, self.dtype).tobytes(), *map(self.words.__getitem__, part[1:])]))
-            except KeyError:
-                out.append(self._plain(text))
-        return out
+        if len(self.words) + len(self.runs) > KEPT_WORDS:  # the words of one batch are mostly frequent ones
+            known, self.words, self.runs = self.words, _Words(self._word), _Words(self._run)
+            self.words.update((w, known[w]) for w in set().union(*parts) & known.keys())
+        return list(map(self._text, texts, parts))
 
 
 @cache

@@ -83,6 +83,16 @@ def test_token_ids_of_one_key(spark, docs, tmp_path):
     assert [(r["key"], r["ids"]) for r in rows] == [(4, [*token_shards.encoder(file).tokenizer.encode("a").ids, 2])]
 
 
+def test_encoder_equals_the_tokenizer_on_any_text():
+    encode = token_shards.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pick = random.Random(5)
+    parts = [*"abéßΣЖ01²٣½.,'’_€\n\t\r×ªµ一😀", "\u0301", "\xa0", "\xad", "'s", "<|endoftext|>", *" " * 12, *map(chr, range(33, 0x600, 7))]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(20_000)]
+    plain = [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for _ in range(2):  # the second time all words are known
+        assert [np.frombuffer(ids, encode.dtype).tolist() for ids in encode.encode(texts)] == plain
+
+
 def test_rows_without_a_key_in_several_shards(spark, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     large = 1 << 60
@@ -264,6 +274,27 @@ def test_mix_comes_near_its_targets(spark, docs, nothing):
     assert source_mix.mix_documents(nothing).count() == source_mix.mix_sizes(nothing).count() == 0
 
 
+def test_mix_draws_documents_by_their_own_odds(spark):
+    sizes = [4, 16, 64, 256]
+    rows = [(i, prose(i, sizes[i % 4]), "a" if i % 5 else "b") for i in range(12_000)]
+    found = source_mix.mix_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "ab":
+        mine = [r for r in found if r["source"] == source]
+        words = {n: sum(r["size"] for r in mine if r["size"] == n) for n in sizes}
+        low, high = 0.0, 9.0  # the factor of the square roots that brings the target
+        for _ in range(60):
+            middle = (low + high) / 2
+            enough = sum(min(3, middle * n**0.5) * words[n] for n in sizes) > mine[0]["target"]
+            low, high = (low, middle) if enough else (middle, high)
+        rates = []
+        for n in sizes:
+            copies = [r["taken"] // n for r in mine if r["size"] == n]
+            rates.append(min(3, low * n**0.5))
+            assert {int(rates[-1]), int(rates[-1] - 1e-9) + 1} >= set(copies)
+            assert sum(copies) / len(copies) == pytest.approx(rates[-1], abs=2.5 / len(copies) ** 0.5)
+        assert rates[0] < rates[1] < rates[2]
+
+
 def test_mix_comes_near_its_targets_without_distinct_keys(spark):
     rows = [(i if i % 2 else None, prose(i, 20), "a") for i in range(600)] + [(7, prose(7, 20), "b")] * 600
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
