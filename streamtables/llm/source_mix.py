@@ -1,9 +1,10 @@
 """Mix sources to target weights: whole copies first, then a Pareto sample for the rest.
 
-A source whose target is 2.4 times its size gives two copies of every document, and a
-sample of its documents brings the other 0.4.  In the sample every document has the odds
-``p / (1 - p)`` of being included; documents are ranked by random odds divided by these, and
-the first ones are taken until the source's words are there.
+Long documents carry more context, so a document is wanted in proportion to the square root
+of its length, taken from its size class (a power of two).  One wanted 2.4 times gives two
+whole copies, and has the probability 0.4 of giving a third.  For these last copies documents
+are ranked by random odds divided by their own inclusion odds ``p / (1 - p)``, and the first
+ones are taken until the source's words are there.
 """
 
 from __future__ import annotations
@@ -35,15 +36,44 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
     weight = F.element_at(F.array(*map(F.lit, weights)), turn.cast("int") + 1)
     sources = sources.withColumn("weight", weight).withColumn("cap", F.col("source_size") * most)
-    # the sources that reach their cap first are those with the least cap for their weight
-    order = Window.orderBy(F.col("cap") / F.col("weight"), "source")
-    rest, all_of = order.rowsBetween(0, Window.unboundedFollowing), Window.partitionBy()
+    shared = _share(sources, F.sum("source_size").over(Window.partitionBy()), [], "source")
+    return shared.select("source", "source_size", F.col("share").alias("target"))
+
+
+def _share(groups: DataFrame, total: Column, within: list[str], name: str) -> DataFrame:
+    """Adds ``share``: what each row gets of ``total`` by its ``weight``, up to its ``cap``.
+
+    What a row can't take goes to the others by weight.  Each value of ``within`` is shared
+    out apart; ``name`` tells its rows apart.
+    """
+    # the rows that reach their cap first are those with the least cap for their weight
+    all_of = Window.partitionBy(*within)
+    order = all_of.orderBy(F.col("cap") / F.col("weight"), name)
     before = F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    level = (F.sum("source_size").over(all_of) - F.coalesce(before, F.lit(0))) / F.sum("weight").over(rest)
-    sources = sources.withColumn("level", level)
-    fits = F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.struct(F.col("cap") / F.col("weight"), "source", "level"))
+    rest = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
+    groups = groups.withColumn("level", (total - F.coalesce(before, F.lit(0))) / rest)
+    fits = F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.struct(F.col("cap") / F.col("weight"), name, "level"))
     level = F.min(fits).over(all_of)["level"]
-    return sources.select("source", "source_size", F.least(F.col("cap"), level * F.col("weight")).cast("double").alias("target"))
+    return groups.withColumn("share", F.least(F.col("cap"), level * F.col("weight")).cast("double")).drop("level")
+
+
+def size_class(size: Column) -> Column:
+    """0 for no words, 1 for one, 2 for two or three, 3 for four to seven and so on."""
+    return F.when(size > 0, F.length(F.bin(size))).otherwise(0)
+
+
+def class_rates(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """How often documents are wanted: source, source_size, target, size_class, class_size and ``rate``.
+
+    ``sizes`` has source, size and size_class.  The rates of a source bring its target, grow by the square
+    root of two from class to class, and end at ``most``.
+    """
+    classes = staged(sizes.groupBy("source", "size_class").agg(F.sum("size").alias("class_size")), "mix-classes")
+    classes = _beside(classes, source_targets(classes.withColumnRenamed("class_size", "size"), weights, most))
+    preference = F.pow(F.lit(2.0), F.col("size_class") / 2)
+    classes = classes.withColumn("weight", F.greatest("class_size", F.lit(1)) * preference).withColumn("cap", F.col("class_size") * most)
+    rate = F.when(F.col("class_size") > 0, F.col("share") / F.col("class_size")).otherwise(0.0)
+    return _share(classes, F.col("target"), ["source"], "size_class").withColumn("rate", rate).drop("weight", "cap", "share")
 
 
 def _random_odds(seed: int, *key: Column) -> Column:
@@ -52,19 +82,18 @@ def _random_odds(seed: int, *key: Column) -> Column:
 
 
 def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """For every source how many whole copies it gives and the last rank its sample takes.
+    """For every source and size class how many whole copies it gives and the last rank that the sample takes.
 
-    ``sizes`` has source, size, ``odds``, the random odds of each document, and ``number``,
-    which is another one for each row and orders those with equal odds.  The result is source,
-    source_size, target, copies, p and ``last_rank``, odds and number of the last document taken
-    (null: the sample is empty).
+    ``sizes`` has source, size, size_class, ``odds``, the random odds of each document, and
+    ``number``, which is another one for each row and orders those with equal odds.  The result is
+    source, size_class, source_size, target, copies, p and ``last_rank``, rank and number of the
+    source's last document taken (null: the sample is empty).
     """
-    targets = staged(source_targets(sizes, weights, most), "mix-targets")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = targets.withColumn("copies", F.floor(rate + 1e-12)).withColumn("p", F.greatest(rate - F.col("copies"), F.lit(0.0)))
-    # within a source all documents have the same p, so their odds alone order them
-    order = ["odds", "number"]
-    ranked = _beside(sizes, targets).where("p > 0 and size > 0").select("source", "size", (F.col("p") * F.col("source_size")).alias("wanted"), *order)
+    rates = class_rates(sizes, weights, most).withColumn("copies", F.floor(F.col("rate") + 1e-12))
+    rates = rates.withColumn("p", F.greatest(F.col("rate") - F.col("copies"), F.lit(0.0)))
+    rates = staged(rates.withColumn("wanted", F.sum(F.col("p") * F.col("class_size")).over(Window.partitionBy("source"))), "mix-rates")
+    order = ["rank", "number"]
+    ranked = _beside(sizes, rates, "size_class").where("p > 0").select("source", "size", "wanted", _rank().alias("rank"), "number")
     # even blocks in that order, so that no task holds a whole source or all rows with equal odds
     parts = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = staged(ranked.repartitionByRange(parts, "source", *order).withColumn("block", F.spark_partition_id()), "mix-ranks")
@@ -76,24 +105,34 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = M
     # a document is in if the middle of its words still lies before the end of the wanted ones
     taken = placed.where(F.col("before") + F.col("inside") - F.col("size") / 2 < F.col("wanted"))
     last = taken.groupBy(F.col("source").alias("_source")).agg(F.max(F.struct(*order)).alias("last_rank"))
-    return staged(targets.join(last, F.expr("source <=> _source"), "left").drop("_source"), "mix-plan")
+    plan = rates.join(last, F.expr("source <=> _source"), "left")
+    return staged(plan.select("source", "size_class", "source_size", "target", "copies", "p", "last_rank"), "mix-plan")
+
+
+def _rank() -> Column:
+    """Random odds over inclusion odds; only for p above 0."""
+    return F.col("odds") * (1 - F.col("p")) / F.col("p")
 
 
-def _beside(docs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each document with the row of its source; null is a source."""
-    return docs.join(sources.withColumnRenamed("source", "_source"), F.expr("source <=> _source")).drop("_source")
+def _beside(rows: DataFrame, groups: DataFrame, *more: str) -> DataFrame:
+    """Each row with that of its source, and of its values in the columns ``more``; null is a source."""
+    keys = {name: f"_{name}" for name in ("source", *more)}
+    same = " and ".join(f"{a} <=> {b}" for a, b in keys.items())
+    return rows.join(groups.withColumnsRenamed(keys), F.expr(same)).drop(*keys.values())
 
 
 def _copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` (with source, odds and number) with the plan's columns and ``taken_copies``."""
-    more = F.when((F.col("p") > 0) & (F.struct("odds", "number") <= F.col("last_rank")), 1).otherwise(0)
-    return _beside(docs, plan).withColumn("taken_copies", (F.col("copies") + more).cast("int"))
+    """``docs`` (with source, size_class, odds and number) with the plan's columns and ``taken_copies``."""
+    in_sample = F.struct(_rank().alias("rank"), "number") <= F.col("last_rank")
+    more = F.when(F.col("p") > 0, F.when(in_sample, 1).otherwise(0)).otherwise(0)
+    return _beside(docs, plan, "size_class").withColumn("taken_copies", (F.col("copies") + more).cast("int"))
 
 
 def _sizes(docs: DataFrame, seed: int, kept: Column) -> DataFrame:
-    """Written once, so that each row keeps its number: ``kept``, source, size, odds and number."""
+    """Written once, so that each row keeps its number: ``kept``, source, size, size_class, odds and number."""
     odds = _random_odds(seed, F.col("doc_id"), F.col("text"))
-    return staged(docs.select(kept, "source", word_count(F.col("text")).alias("size"), odds.alias("odds"), F.monotonically_increasing_id().alias("number")), "mix-sizes")
+    rows = docs.select(kept, "source", word_count(F.col("text")).alias("size"), odds.alias("odds"), F.monotonically_increasing_id().alias("number"))
+    return staged(rows.withColumn("size_class", size_class(F.col("size"))), "mix-sizes")
 
 
 def mix_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -111,8 +150,8 @@ def mix_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
     rows = _sizes(docs, seed, F.struct("*").alias("row"))
-    plan = plan_mix(rows).select("source", "copies", "p", "last_rank")
-    taken = _copies(rows.select("row", "source", "odds", "number"), plan).where("taken_copies > 0")
+    plan = plan_mix(rows).drop("source_size", "target")
+    taken = _copies(rows.drop("size"), plan).where("taken_copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("taken_copies")))).select("row.*")
 
 
