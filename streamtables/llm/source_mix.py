@@ -1,7 +1,7 @@
 """Mix sources to target weights: whole copies first, then a Pareto sample for the rest.
 
-Long documents carry more context, so a document is wanted in proportion to the square root
-of its length, taken from its size class (a power of two).  One wanted 2.4 times gives two
+Long documents carry more context, so one of twice the length is wanted a little more often,
+by the factor ``PREFERENCE``; length is taken from size classes, the powers of two.  One wanted 2.4 times gives two
 whole copies, and has the probability 0.4 of giving a third.  For these last copies documents
 are ranked by random odds divided by their own inclusion odds ``p / (1 - p)``, and the first
 ones are taken until the source's words are there.
@@ -17,6 +17,8 @@ from streamtables.sources.tables import table_path
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
+#: Small, so that few short documents are lost to second copies of long ones.
+PREFERENCE = 2 ** (1 / 8)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -65,12 +67,12 @@ def size_class(size: Column) -> Column:
 def class_rates(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """How often documents are wanted: source, source_size, target, size_class, class_size and ``rate``.
 
-    ``sizes`` has source, size and size_class.  The rates of a source bring its target, grow by the square
-    root of two from class to class, and end at ``most``.
+    ``sizes`` has source, size and size_class.  The rates of a source bring its target, grow by
+    ``PREFERENCE`` from class to class, and end at ``most``.
     """
     classes = staged(sizes.groupBy("source", "size_class").agg(F.sum("size").alias("class_size")), "mix-classes")
     classes = _beside(classes, source_targets(classes.withColumnRenamed("class_size", "size"), weights, most))
-    preference = F.pow(F.lit(2.0), F.col("size_class") / 2)
+    preference = F.pow(F.lit(PREFERENCE), F.col("size_class"))
     classes = classes.withColumn("weight", F.greatest("class_size", F.lit(1)) * preference).withColumn("cap", F.col("class_size") * most)
     rate = F.when(F.col("class_size") > 0, F.col("share") / F.col("class_size")).otherwise(0.0)
     return _share(classes, F.col("target"), ["source"], "size_class").withColumn("rate", rate).drop("weight", "cap", "share")

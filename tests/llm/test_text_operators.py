@@ -281,15 +281,15 @@ def test_mix_draws_documents_by_their_own_odds(spark):
     for source in "ab":
         mine = [r for r in found if r["source"] == source]
         words = {n: sum(r["size"] for r in mine if r["size"] == n) for n in sizes}
-        low, high = 0.0, 9.0  # the factor of the square roots that brings the target
+        low, high = 0.0, 9.0  # the factor of the eighth roots that brings the target
         for _ in range(60):
             middle = (low + high) / 2
-            enough = sum(min(3, middle * n**0.5) * words[n] for n in sizes) > mine[0]["target"]
+            enough = sum(min(3, middle * n**0.125) * words[n] for n in sizes) > mine[0]["target"]
             low, high = (low, middle) if enough else (middle, high)
         rates = []
         for n in sizes:
             copies = [r["taken"] // n for r in mine if r["size"] == n]
-            rates.append(min(3, low * n**0.5))
+            rates.append(min(3, low * n**0.125))
             assert {int(rates[-1]), int(rates[-1] - 1e-9) + 1} >= set(copies)
             assert sum(copies) / len(copies) == pytest.approx(rates[-1], abs=2.5 / len(copies) ** 0.5)
         assert rates[0] < rates[1] < rates[2]
