@@ -53,6 +53,27 @@ def test_slices_keep_the_order_of_partitions(spark, base_dir):
     assert all(a[k][1] < b[k][0] for a, b in zip(ranges, ranges[1:]) for k in a.keys() & b.keys())
 
 
+def test_slices_are_cut_without_a_copy_of_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: str(tmp_path / "scratch"))
+    # made up: a record each second in two partitions, but offset 50 of partition 1 is a late one
+    rows = spark.range(200).selectExpr(
+        "'t' AS topic", "int(id % 2) AS partition", "id div 2 AS offset", "binary(string(id)) AS key", "binary(string(id)) AS value",
+        "timestamp_seconds(if(id = 101, 0, id)) AS timestamp", "CAST(NULL AS ARRAY<STRUCT<key: STRING, value: BINARY>>) AS headers",
+    )
+    parts = R.slices_of(rows, 2)
+    offsets = [{r[0]: r[1:] for r in p.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count("*")).collect()} for p in parts]
+    first, second = offsets
+    assert all(first[k][0] == 0 and first[k][1] + 1 == second[k][0] and second[k][1] == 99 for k in (0, 1))
+    assert all(first[k][2] + second[k][2] == 100 for k in (0, 1))
+    assert sum(spark.read.parquet(str(folder)).count() for folder in (tmp_path / "scratch").iterdir()) == 2
+
+
+def test_landed_files_are_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(R, "FILE_RECORDS", 10)
+    R.land(spark.range(100).coalesce(1), str(tmp_path / "landed"))
+    assert len(list((tmp_path / "landed").glob("*.parquet"))) == 10
+
+
 def test_distinct_log_has_each_record_once(spark, base_dir):
     once = dedupe_copies(read_log(spark, log_path(base_dir, "activity_log"))).drop("offset")
     assert same(R.live_distinct_activity(spark, base_dir).select(once.columns), once)
