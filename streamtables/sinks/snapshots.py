@@ -26,6 +26,8 @@ from streamtables.operators.tables import latest_per_key
 
 MANIFEST = "_manifest-"
 BUCKET = "snapshot_bucket"
+#: A batch with more rows than this in one bucket is combined before its rows move there.
+MAX_BUCKET_ROWS = 1_000_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -148,9 +150,13 @@ class VersionedTable:
         )
         return version
 
-    def upsert(self, batch: DataFrame, order: list[str], version: int) -> int:
-        """Merge ``batch`` into the table: per key, the row with the greatest ``order`` wins."""
-        return self.merge(batch, lambda rows: latest_per_key(rows, self.key, order), version)
+    def upsert(self, batch: DataFrame, order: list[str], version: int, keep: bool = True) -> int:
+        """Merge ``batch`` into the table: per key, the row with the greatest ``order`` wins.
+
+        The batch is read twice, and kept in between unless ``keep`` is false: for one that
+        comes cheaply from rows that the caller keeps.
+        """
+        return self._merge(batch, lambda rows: latest_per_key(rows, [BUCKET, *self.key], order), version, keep, True)
 
     def merge(self, batch: DataFrame, combine, version: int) -> int:
         """Merge ``batch`` into the table with ``combine`` (rows of one key -> one row).
@@ -160,6 +166,14 @@ class VersionedTable:
         replayed micro-batch) changes nothing.  Only the list of touched bucket numbers
         (at most ``buckets`` values) reaches the driver.
         """
+        return self._merge(batch, combine, version)
+
+    def _merge(self, batch: DataFrame, combine, version: int, keep: bool = True, by_bucket: bool = False) -> int:
+        """``merge``, where ``by_bucket`` tells that ``combine`` groups by ``BUCKET`` and key.
+
+        Rows then move once, to the task that combines and writes their bucket.  If the batch
+        has very many rows in one bucket, perhaps of one key, tasks first combine their own.
+        """
         if self.key is None:
             raise ValueError("merge needs a key")
         st = self.state()
@@ -169,22 +183,29 @@ class VersionedTable:
         # a table keeps the number of buckets that it began with
         buckets = st.get("bucket_count", self.buckets) if st else self.buckets
         bucket = _bucket([F.col(k) for k in self.key], buckets)
-        # read twice below; a batch of a stateful stream must not be computed twice
-        batch = batch.withColumn(BUCKET, bucket).persist()
+        batch = batch.withColumn(BUCKET, bucket)
+        if keep:  # a batch of a stateful stream must not be computed twice
+            batch = batch.persist()
         try:
-            touched = sorted(r[BUCKET] for r in batch.select(BUCKET).distinct().collect())
+            sizes = {r[BUCKET]: r["count"] for r in batch.groupBy(BUCKET).count().collect()}
+            touched = sorted(sizes)
+            at_once = by_bucket and max(sizes.values(), default=0) <= MAX_BUCKET_ROWS
             bucket_paths = dict(st.get("buckets", {})) if st else {}
             old_paths = [bucket_paths[str(b)] for b in touched if str(b) in bucket_paths]
             merged = batch
             if old_paths:
                 old = self.spark.read.parquet(*old_paths).withColumn(BUCKET, bucket)
                 merged = old.unionByName(batch, allowMissingColumns=True)
-            merged = combine(merged).withColumn(BUCKET, bucket)
+            if at_once:
+                merged = combine(merged.repartition(BUCKET))
+            else:
+                # small buckets share a task, large ones are split over several
+                merged = combine(merged).withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
             path = self._version_path(version)
-            # small buckets share a task, large ones are split over several
-            merged.hint("rebalance", F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+            merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
         finally:
-            batch.unpersist()
+            if keep:
+                batch.unpersist()
         for b in touched:
             bucket_paths[str(b)] = f"{path}/{BUCKET}={b}"
         _write_text_atomically(

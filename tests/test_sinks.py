@@ -10,6 +10,7 @@ from streamtables.plans import logs as L
 from streamtables.plans import replication as R
 from streamtables.plans import snapshots as S
 from streamtables.plans import transforms as X
+from streamtables.sinks import snapshots
 from streamtables.sinks.marks import MarkStore
 from streamtables.sinks.snapshots import VersionedTable
 from streamtables.sources import jdbc
@@ -159,6 +160,18 @@ def test_the_bucket_count_stays(spark, tmp_path):
     assert [r["name"] for r in table.read().where("k in (7, 8)").orderBy("k").collect()] == ["new", "n8"]
 
 
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_upserts_agree_however_full_a_bucket_is(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(snapshots, "MAX_BUCKET_ROWS", most)
+    table = VersionedTable(spark, str(tmp_path / "t"), key=["k"], buckets=4)
+    rows = spark.range(400).selectExpr("if(id % 40 = 0, null, int(id % 40)) AS k", "id AS v", "concat('n', id) AS name")
+    table.upsert(rows.where("v < 300"), ["v"], 0)
+    table.upsert(rows.where("v >= 300 and v < 390"), ["v"], 1, keep=False)
+    newest = {k or None: (360 if k < 30 else 320) + k for k in range(40)}
+    assert {r["k"]: (r["v"], r["name"]) for r in table.read().collect()} == {k: (v, f"n{v}") for k, v in newest.items()}
+    assert table.read().columns == ["k", "v", "name"]
+
+
 def test_several_tasks_write_one_partition_in_order(spark, base_dir, tmp_path):
     log = spark.read.parquet(f"{base_dir}/activity_log.parquet")
     # tasks of a small log are merged when the plan adapts; here they stay as planned

@@ -24,6 +24,14 @@ def test_money_adds_up_without_rounding_or_overflow(spark, amounts, total):
     assert rows.agg(exact_sum(F.col("amount"))).first()[0] == total
 
 
+def test_generated_code_checks_values_without_a_call_per_key(spark, monkeypatch):
+    values = log(spark, [b'{"quoteId": "Q-1"}', b'{"quoteId": "Q-1", "x": 1}', b'{"quoteId": "Q-1"},"end",null'])
+    monkeypatch.setattr(D, "spread", lambda log: log)
+    found = D.classify_quotes(values)
+    assert "lambda" not in found._jdf.queryExecution().analyzed().toString()
+    assert [r["_reason"] for r in found.orderBy("offset").collect()] == [None, "unknown_field", "malformed_json"]
+
+
 def test_values_that_are_not_one_json_object_are_quarantined(spark):
     good = b'{"quoteId": "Q-1", "status": "DRAFT"}'
     values = [good, b"  " + good + b"\n", good + b" junk", good + good, good + b"," + good, b"\xff\xfe{}", b"[" + good + b"]", b"null", b"", good[:-1]]
